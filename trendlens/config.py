@@ -24,7 +24,7 @@ class FeatureConfig:
     tuning_rounds: int = 100
     final_rounds: int = 50
     tuning_seconds: float = 7200.0
-    tuning_parallelism: int = 4
+    tuning_parallelism: int | None = None
     max_vocabulary: int = 10_000
     max_broadcast_rows: int = 1_000_000
     seed: int = 42

@@ -36,14 +36,19 @@ def utc_date(ts: Column | str) -> Column:
     return F.date_from_unix_date(day_number(ts))
 
 
-def calendar_columns(ts: Column | str) -> list[Column]:
+def calendar_parts(ts: Column | str) -> dict[str, Column]:
     """``is_weekday`` (1 for Monday to Friday), ``year`` and ``month`` of the UTC date."""
     d = utc_date(ts)
-    return [
-        F.when(F.weekday(d) <= 4, F.lit(1)).otherwise(F.lit(0)).cast("int").alias("is_weekday"),
-        F.year(d).cast("int").alias("year"),
-        F.month(d).cast("int").alias("month"),
-    ]
+    return {
+        "is_weekday": F.when(F.weekday(d) <= 4, F.lit(1)).otherwise(F.lit(0)).cast("int"),
+        "year": F.year(d).cast("int"),
+        "month": F.month(d).cast("int"),
+    }
+
+
+def calendar_columns(ts: Column | str) -> list[Column]:
+    """The calendar parts as aliased columns."""
+    return [col.alias(name) for name, col in calendar_parts(ts).items()]
 
 
 def minus_days(ts: Column, days: int) -> Column:

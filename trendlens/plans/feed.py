@@ -59,6 +59,16 @@ class Feed:
     def anchors(self) -> Anchors:
         return compute_anchors(self.joined)
 
+    def persist_facts(self, folder: str) -> "Feed":
+        """Compute the anchors, then write the cleaned facts once under ``folder`` and
+        serve every later read from that copy (one read of the raw feed for all jobs)."""
+        import os
+        _ = self.anchors, self.dimension_rows
+        path = os.path.join(folder, "clean_facts")
+        self.facts.write.mode("overwrite").parquet(path)
+        self.__dict__["facts"] = self.spark.read.parquet(path)
+        return self
+
     def category_day_bound(self, days: int) -> int:
         """Upper bound on (category, day) rows over ``days`` days: every dimension title
         plus 'unk', on every day."""
