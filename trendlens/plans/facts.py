@@ -178,3 +178,210 @@ def featured_facts(spark: SparkSession, base: str,
     bound = feed.category_day_bound(feed.history_days())
     return rolling.rolling_features(feed.facts, config, category_rows_bound=bound)
 
+
+
+# Reference SQL (DuckDB, over the input tables as views) --------------------------------
+
+def parsed_sql(text: str) -> str:
+    """DuckDB expression for the strict UTC timestamp rule."""
+    return (f"CASE WHEN regexp_full_match({text}, "
+            r"'[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z') "
+            f"THEN try_strptime({text}, '%Y-%m-%dT%H:%M:%SZ') END")
+
+
+CATEGORY_DIMENSION_CTE = """
+dim AS (
+  SELECT DISTINCT TRY_CAST(it.id AS BIGINT) AS categoryId, it.snippet.title AS category
+  FROM (SELECT unnest(items) AS it FROM category_docs
+        WHERE fetched_at = (SELECT max(fetched_at) FROM category_docs)) AS newest
+  WHERE regexp_full_match(it.id, '[0-9]+') AND TRY_CAST(it.id AS BIGINT) IS NOT NULL
+)"""
+
+JOINED_CTE = CATEGORY_DIMENSION_CTE + f""",
+joined AS (
+  SELECT t.video_id, t.channelTitle, {parsed_sql('t.trending_date')} AS trending_ts,
+         t.categoryId, d.category, t.likes, t.comment_count, t.view_count
+  FROM trending AS t JOIN dim AS d ON t.categoryId = d.categoryId
+)"""
+
+CLEAN_CTE = JOINED_CTE + """,
+distinct_facts AS (
+  SELECT DISTINCT channelTitle, trending_ts, category, likes, comment_count, view_count
+  FROM joined
+),
+complete_facts AS (
+  SELECT * FROM distinct_facts WHERE view_count IS NOT NULL AND trending_ts IS NOT NULL
+),
+clean AS (
+  SELECT coalesce(channelTitle, 'unk') AS channelTitle, trending_ts,
+         coalesce(category, 'unk') AS category, likes, comment_count, view_count
+  FROM complete_facts
+)"""
+
+REQUIRED_COLUMNS_SQL = r"""
+WITH cols AS (SELECT table_name, column_name, data_type FROM information_schema.columns),
+req(source, "column") AS (VALUES ('trending', 'channelTitle'), ('trending', 'trending_date'),
+  ('trending', 'categoryId'), ('trending', 'likes'), ('trending', 'comment_count'),
+  ('trending', 'view_count'), ('category_docs', 'items.id'),
+  ('category_docs', 'items.snippet.title'))
+SELECT source, "column",
+  CASE WHEN source = 'trending' THEN
+         EXISTS (SELECT 1 FROM cols WHERE table_name = 'trending' AND column_name = "column")
+       WHEN "column" = 'items.id' THEN
+         EXISTS (SELECT 1 FROM cols WHERE table_name = 'category_docs' AND column_name = 'items'
+                 AND regexp_matches(data_type, '^STRUCT\((.*, )?id '))
+       ELSE
+         EXISTS (SELECT 1 FROM cols WHERE table_name = 'category_docs' AND column_name = 'items'
+                 AND regexp_matches(data_type, 'snippet STRUCT\((.*, )?title '))
+  END AS present
+FROM req
+"""
+
+PARSED_DATES_SQL = f"""
+SELECT trending_date, {parsed_sql('trending_date')} AS trending_ts
+FROM (SELECT DISTINCT trending_date FROM trending) AS d
+"""
+
+CATEGORY_DIMENSION_SQL = "WITH " + CATEGORY_DIMENSION_CTE + " SELECT categoryId, category FROM dim"
+
+JOINED_TRENDING_SQL = "WITH " + JOINED_CTE + " SELECT * FROM joined"
+
+DISTINCT_FACTS_SQL = "WITH " + CLEAN_CTE + " SELECT * FROM distinct_facts"
+
+COMPLETE_FACTS_SQL = "WITH " + CLEAN_CTE + " SELECT * FROM complete_facts"
+
+CLEANED_FACTS_SQL = "WITH " + CLEAN_CTE + " SELECT * FROM clean"
+
+HORIZON_FACTS_SQL = "WITH " + CLEAN_CTE + """
+SELECT * FROM clean
+WHERE trending_ts >= (SELECT max(trending_ts) FROM joined) - INTERVAL 178 DAY"""
+
+CUTOFF_ANCHORS_SQL = "WITH " + CLEAN_CTE + """,
+m AS (SELECT (SELECT max(trending_ts) FROM joined) AS joined_max,
+             (SELECT max(trending_ts) FROM clean) AS clean_max)
+SELECT joined_max, clean_max, joined_max - INTERVAL 178 DAY AS horizon_start,
+       clean_max - INTERVAL 171 DAY AS train_start,
+       clean_max - INTERVAL 21 DAY AS validation_start,
+       clean_max - INTERVAL 8 DAY AS snapshot_start
+FROM m"""
+
+LOADED_TRENDING_SQL = f"""
+SELECT video_id, title, {parsed_sql('publishedAt')} AS published_ts, channelId, channelTitle,
+       categoryId, {parsed_sql('trending_date')} AS trending_ts, tags, view_count, likes,
+       dislikes, comment_count, thumbnail_link, comments_disabled, ratings_disabled,
+       description, timezone('UTC', ingested_at) AS ingested_at,
+       CASE WHEN {parsed_sql('trending_date')} IS NULL THEN 'bad_date'
+            WHEN view_count IS NULL THEN 'null_views' END AS reason
+FROM trending"""
+
+DAILY_CTE = CLEAN_CTE + """,
+days AS (SELECT *, CAST(trending_ts AS DATE) AS day FROM clean),
+daily AS (
+  SELECT 'channel' AS entity, channelTitle AS key, day, count(*) AS n,
+         coalesce(sum(likes), 0) AS l, coalesce(sum(view_count), 0) AS v,
+         coalesce(sum(comment_count), 0) AS c
+  FROM days GROUP BY channelTitle, day
+  UNION ALL
+  SELECT 'category', category, day, count(*), coalesce(sum(likes), 0),
+         coalesce(sum(view_count), 0), coalesce(sum(comment_count), 0)
+  FROM days GROUP BY category, day
+),
+windowed AS (
+  SELECT a.entity, a.key, a.day, sum(b.n) AS n, sum(b.l) AS l, sum(b.v) AS v, sum(b.c) AS c
+  FROM daily AS a JOIN daily AS b
+    ON a.entity = b.entity AND a.key = b.key AND b.day BETWEEN a.day - 6 AND a.day
+  GROUP BY a.entity, a.key, a.day
+),
+ratios AS (
+  SELECT entity, key, day, CAST(n AS BIGINT) AS n,
+         CAST(v AS DOUBLE) / n AS avg_views, CAST(c AS DOUBLE) / n AS avg_comments,
+         CAST(v AS DOUBLE) / CAST(l AS DOUBLE) AS ratio
+  FROM windowed
+)"""
+
+DAILY_SUMS_SQL = "WITH " + DAILY_CTE + """
+SELECT entity, key, day, CAST(l AS BIGINT) AS likes_sum, CAST(v AS BIGINT) AS view_count_sum,
+       CAST(c AS BIGINT) AS comment_count_sum
+FROM daily"""
+
+DAILY_COUNTS_SQL = "WITH " + DAILY_CTE + """
+SELECT entity, key, day, CAST(n AS BIGINT) AS n_rows FROM daily"""
+
+
+def _rolling_sums_sql(entity: str, key: str) -> str:
+    return "WITH " + DAILY_CTE + f"""
+SELECT key AS {key}, day, CAST(l AS BIGINT) AS {entity}_likes_sum_7D,
+       CAST(v AS BIGINT) AS {entity}_view_count_sum_7D,
+       CAST(c AS BIGINT) AS {entity}_comment_count_sum_7D
+FROM windowed WHERE entity = '{entity}'"""
+
+
+def _rolling_counts_sql(entity: str, key: str) -> str:
+    return "WITH " + DAILY_CTE + f"""
+SELECT key AS {key}, day, CAST(n AS BIGINT) AS {entity}_trending_videos_last_7D
+FROM windowed WHERE entity = '{entity}'"""
+
+
+CATEGORY_ROLLING_SUMS_SQL = _rolling_sums_sql("category", "category")
+CHANNEL_ROLLING_SUMS_SQL = _rolling_sums_sql("channel", "channelTitle")
+CATEGORY_ROLLING_COUNTS_SQL = _rolling_counts_sql("category", "category")
+CHANNEL_ROLLING_COUNTS_SQL = _rolling_counts_sql("channel", "channelTitle")
+
+ENTITY_DAY_RATIOS_SQL = "WITH " + DAILY_CTE + """
+SELECT entity, key, day, n AS trending_videos_7D, avg_views AS avg_n_views_7D,
+       avg_comments AS avg_n_comments_7D, ratio AS view_like_ratio_7D
+FROM ratios"""
+
+TIMESTAMP_CALENDAR_SQL = "WITH " + CLEAN_CTE + """
+SELECT DISTINCT trending_ts, CAST(CASE WHEN isodow(trending_ts) <= 5 THEN 1 ELSE 0 END AS INTEGER)
+       AS is_weekday, CAST(year(trending_ts) AS INTEGER) AS year,
+       CAST(month(trending_ts) AS INTEGER) AS month
+FROM clean"""
+
+
+def featured_sql(rows_cte: str, prefix: str = "f", out: str = "featured",
+                 rows: str = "feature_rows") -> str:
+    """Rows of CTE ``rows`` (clean-fact columns) with calendar and rolling features
+    computed over exactly those rows; defines CTE ``out`` (helper names use ``prefix``)."""
+    p = prefix
+    return rows_cte + f""",
+{p}_days AS (SELECT *, CAST(trending_ts AS DATE) AS day FROM {rows}),
+{p}_daily AS (
+  SELECT 'channel' AS entity, channelTitle AS key, day, count(*) AS n,
+         coalesce(sum(likes), 0) AS l, coalesce(sum(view_count), 0) AS v,
+         coalesce(sum(comment_count), 0) AS c
+  FROM {p}_days GROUP BY channelTitle, day
+  UNION ALL
+  SELECT 'category', category, day, count(*), coalesce(sum(likes), 0),
+         coalesce(sum(view_count), 0), coalesce(sum(comment_count), 0)
+  FROM {p}_days GROUP BY category, day
+),
+{p}_ratios AS (
+  SELECT a.entity, a.key, a.day, CAST(sum(b.n) AS BIGINT) AS n,
+         CAST(sum(b.v) AS DOUBLE) / sum(b.n) AS avg_views,
+         CAST(sum(b.c) AS DOUBLE) / sum(b.n) AS avg_comments,
+         CAST(sum(b.v) AS DOUBLE) / CAST(sum(b.l) AS DOUBLE) AS ratio
+  FROM {p}_daily AS a JOIN {p}_daily AS b
+    ON a.entity = b.entity AND a.key = b.key AND b.day BETWEEN a.day - 6 AND a.day
+  GROUP BY a.entity, a.key, a.day
+),
+{out} AS (
+  SELECT r.*,
+         CAST(CASE WHEN isodow(r.trending_ts) <= 5 THEN 1 ELSE 0 END AS INTEGER) AS is_weekday,
+         CAST(year(r.trending_ts) AS INTEGER) AS year, CAST(month(r.trending_ts) AS INTEGER) AS month,
+         ca.n AS category_trending_videos_last_7D, ca.avg_views AS category_avg_n_views_7D,
+         ca.avg_comments AS category_avg_n_comments_7D, ca.ratio AS category_view_like_ratio_7D,
+         ch.n AS channel_trending_videos_last_7D, ch.avg_views AS channel_avg_n_views_7D,
+         ch.avg_comments AS channel_avg_n_comments_7D, ch.ratio AS channel_view_like_ratio_7D
+  FROM {p}_days AS r
+  JOIN {p}_ratios AS ca ON ca.entity = 'category' AND ca.key = r.category AND ca.day = r.day
+  JOIN {p}_ratios AS ch ON ch.entity = 'channel' AND ch.key = r.channelTitle AND ch.day = r.day
+)"""
+
+
+FEATURED_FACTS_SQL = "WITH " + featured_sql(CLEAN_CTE + ",\nfeature_rows AS (SELECT * FROM clean)") + """
+SELECT channelTitle, trending_ts, category, view_count, is_weekday, year, month,
+       category_trending_videos_last_7D, category_avg_n_views_7D, category_avg_n_comments_7D,
+       category_view_like_ratio_7D, channel_trending_videos_last_7D, channel_avg_n_views_7D,
+       channel_avg_n_comments_7D, channel_view_like_ratio_7D
+FROM featured"""

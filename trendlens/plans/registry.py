@@ -52,3 +52,79 @@ def category_indicators(spark: SparkSession, base: str) -> DataFrame:
     counts = named.groupBy(F.lower("indicator").alias("lower")).agg(F.count(F.lit(1)).alias("n"))
     return (named.join(counts, F.lower(named["indicator"]) == counts["lower"], "inner")
             .select("category", "indicator", (F.col("n") > 1).alias("collides")))
+
+
+# Reference SQL (DuckDB, over the input tables as views) --------------------------------
+
+BEST_TRIAL_SQL = """
+SELECT run_id, trial, rmse, params FROM (
+  SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY rmse, trial) AS rn
+  FROM tuning_trials WHERE state = 'COMPLETE' AND rmse IS NOT NULL AND isfinite(rmse)
+) AS t WHERE rn = 1"""
+
+SERVING_VERSIONS_SQL = """
+SELECT model, version, run_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY model ORDER BY version DESC) AS rn
+  FROM model_versions WHERE stage = 'production'
+) AS t WHERE rn = 1"""
+
+PROMOTED_REGISTRY_SQL = """
+SELECT version_key, model, version, run_id,
+       CASE WHEN model = 'VIEWS-GBT' AND stage = 'production' THEN 'archived' ELSE stage END
+         AS stage
+FROM model_versions
+UNION ALL
+SELECT 'VIEWS-GBT-' || CAST(v AS VARCHAR), 'VIEWS-GBT', v, 'RUN-NEW', 'production'
+FROM (SELECT CAST(coalesce(max(version), 0) + 1 AS BIGINT) AS v FROM model_versions
+      WHERE model = 'VIEWS-GBT') AS n"""
+
+PAYLOAD_TOTALS_SQL = """
+WITH objects AS (
+  SELECT payload_id, payload,
+         coalesce(CASE WHEN json_valid(payload) THEN json_type(payload) END = 'OBJECT', false)
+           AS is_object
+  FROM order_payloads
+),
+entries AS (
+  SELECT o.payload_id, e.key, e.type, e.atom, e.id
+  FROM objects AS o,
+       LATERAL (SELECT * FROM json_each(CASE WHEN o.is_object THEN o.payload END)) AS e
+),
+last_value AS (
+  SELECT payload_id, key, type, atom FROM (
+    SELECT *, row_number() OVER (PARTITION BY payload_id, key ORDER BY id DESC) AS rn
+    FROM entries) AS x WHERE rn = 1
+),
+all_entries AS (
+  SELECT payload_id, bool_and(type IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'NULL')) AS numeric_only
+  FROM entries GROUP BY payload_id
+),
+per_payload AS (
+  SELECT payload_id, count(*) FILTER (WHERE type <> 'NULL') AS n,
+         coalesce(sum(CAST(atom AS DOUBLE)) FILTER (WHERE type <> 'NULL'), 0.0) AS total
+  FROM last_value GROUP BY payload_id
+),
+judged AS (
+  SELECT o.payload_id, o.is_object AND coalesce(a.numeric_only, true) AS valid,
+         pp.n, pp.total
+  FROM objects AS o LEFT JOIN all_entries AS a ON o.payload_id = a.payload_id
+  LEFT JOIN per_payload AS pp ON o.payload_id = pp.payload_id
+)
+SELECT payload_id, valid,
+       CAST(CASE WHEN valid THEN coalesce(n, 0) END AS INTEGER) AS n_amounts,
+       CASE WHEN valid THEN coalesce(total, 0.0) END AS total
+FROM judged"""
+
+CATEGORY_INDICATORS_SQL = """
+WITH dim AS (
+  SELECT DISTINCT it.snippet.title AS category
+  FROM (SELECT unnest(items) AS it FROM category_docs
+        WHERE fetched_at = (SELECT max(fetched_at) FROM category_docs)) AS newest
+  WHERE regexp_full_match(it.id, '[0-9]+') AND TRY_CAST(it.id AS BIGINT) IS NOT NULL
+),
+titles AS (SELECT category FROM dim WHERE category IS NOT NULL UNION SELECT 'unk'),
+named AS (SELECT category, 'category_' || replace(split_part(category, '_', 1), ' ', '')
+                 AS indicator FROM titles)
+SELECT category, indicator,
+       count(*) OVER (PARTITION BY lower(indicator)) > 1 AS collides
+FROM named"""

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from trendlens.config import UNKNOWN, FeatureConfig
 from trendlens.functions.numeric import to_decimal_and_back
 from trendlens.operators import encoding, snapshot, upsert
+from trendlens.plans.facts import featured_sql
 from trendlens.plans.feed import Feed
+from trendlens.plans import training as training_plan
 from trendlens.plans.training import FittedParams, TrainingData, persist_table
 from trendlens.session import new_run_folder
 from trendlens.sources import publish
@@ -217,3 +219,147 @@ def upserted_category_store(spark: SparkSession, base: str,
     merged = snap.merged_category_store(read_table(spark, base, "category_store"))
     path = publish.publish(merged, os.path.join(snap.folder, "published"), "category_store")
     return spark.read.parquet(path)
+
+
+# Reference SQL (DuckDB, over the input tables as views) --------------------------------
+
+
+CHANNEL_FEATURES = ["channel_trending_videos_last_7D", "log_channel_avg_n_views_7D",
+             "log_channel_avg_n_comments_7D", "log_channel_view_like_ratio_7D"]
+CATEGORY_FEATURES = ["category_trending_videos_last_7D", "category_avg_n_views_7D",
+             "category_avg_n_comments_7D", "category_view_like_ratio_7D"]
+_SLICE_SIX = training_plan.SIX_COLUMNS
+
+
+def snapshot_cte() -> str:
+    """Training CTEs (for bounds and vocabulary) followed by the snapshot CTEs."""
+    means = ", ".join(f"avg({c}) FILTER (WHERE isfinite({c})) AS {c}" for c in _SLICE_SIX)
+    fixed = ", ".join(f"CASE WHEN isfinite(s.{c}) THEN s.{c} ELSE m.{c} END AS {c}"
+                      for c in _SLICE_SIX)
+    rows = training_plan.imputed_cte() + """,
+latest AS (SELECT max(trending_ts) AS l FROM clean),
+padded AS (
+  SELECT channelTitle, trending_ts, category, likes, comment_count, view_count,
+         false AS is_pad FROM clean
+  UNION ALL
+  SELECT c.channelTitle, latest.l, 'unk', 0, 0, 0, true
+  FROM (SELECT DISTINCT channelTitle FROM clean) AS c, latest
+  UNION ALL
+  SELECT 'unk', latest.l, k.category, 0, 0, 0, true
+  FROM (SELECT DISTINCT category FROM clean) AS k, latest
+),
+recent AS (SELECT * FROM padded WHERE trending_ts >= (SELECT l FROM latest) - INTERVAL 8 DAY)"""
+    return featured_sql(rows, prefix="s", out="s_featured", rows="recent") + f""",
+slice AS (SELECT * FROM s_featured WHERE trending_ts = (SELECT l FROM latest)),
+slice_means AS (SELECT {means} FROM slice),
+slice_imputed AS (
+  SELECT s.channelTitle, s.category, s.category_trending_videos_last_7D,
+         s.channel_trending_videos_last_7D, {fixed}
+  FROM slice AS s, slice_means AS m
+),
+ch_table AS (
+  SELECT DISTINCT channelTitle,
+         CAST(channel_trending_videos_last_7D AS DOUBLE) AS channel_trending_videos_last_7D,
+         ln(channel_avg_n_views_7D + 1) AS log_channel_avg_n_views_7D,
+         ln(channel_avg_n_comments_7D + 1) AS log_channel_avg_n_comments_7D,
+         ln(channel_view_like_ratio_7D + 1) AS log_channel_view_like_ratio_7D
+  FROM slice_imputed WHERE channelTitle <> 'unk'
+),
+ca_table AS (
+  SELECT DISTINCT i.category,
+         CAST(i.category_trending_videos_last_7D AS DOUBLE) AS category_trending_videos_last_7D,
+         CASE WHEN b.hi = b.lo THEN i.category_avg_n_views_7D - b.lo
+              ELSE (i.category_avg_n_views_7D - b.lo) / (b.hi - b.lo) END
+           AS category_avg_n_views_7D,
+         i.category_avg_n_comments_7D, i.category_view_like_ratio_7D
+  FROM slice_imputed AS i, bounds AS b WHERE i.category <> 'unk'
+),
+ca_onehot AS (
+  SELECT c.category, v.position, v.indicator,
+         CASE WHEN v.category = c.category THEN 1.0 ELSE 0.0 END AS value
+  FROM ca_table AS c, vocab AS v
+),
+ch_full AS (
+  SELECT * FROM ch_table
+  UNION ALL
+  SELECT 'unk', {", ".join(f"avg({c})" for c in CHANNEL_FEATURES)} FROM ch_table
+),
+ca_scalar AS (
+  SELECT * FROM ca_table
+  UNION ALL
+  SELECT 'unk', {", ".join(f"avg({c})" for c in CATEGORY_FEATURES)} FROM ca_table
+),
+ca_onehot_full AS (
+  SELECT category, position, indicator, value FROM ca_onehot
+  UNION ALL
+  SELECT 'unk', position, indicator, avg(value) FROM ca_onehot GROUP BY position, indicator
+),
+ca_arrays AS (
+  SELECT category, list(value ORDER BY position)::DOUBLE[] AS category_onehot
+  FROM ca_onehot_full GROUP BY category
+),
+ca_full AS (
+  SELECT s.*, coalesce(a.category_onehot, []::DOUBLE[]) AS category_onehot
+  FROM ca_scalar AS s LEFT JOIN ca_arrays AS a ON s.category = a.category
+),
+long_form AS (
+  SELECT 'channel' AS entity, channelTitle AS key, feature, value
+  FROM (UNPIVOT ch_full ON {", ".join(CHANNEL_FEATURES)} INTO NAME feature VALUE value) AS u
+  UNION ALL
+  SELECT 'category', category, feature, value
+  FROM (UNPIVOT ca_scalar ON {", ".join(CATEGORY_FEATURES)} INTO NAME feature VALUE value) AS u
+  UNION ALL
+  SELECT 'category', category, indicator, value FROM ca_onehot_full
+)"""
+
+
+PADDED_FACTS_SQL = "WITH " + snapshot_cte() + " SELECT * FROM padded"
+
+LATEST_SLICE_SQL = "WITH " + snapshot_cte() + """
+SELECT channelTitle, category, is_pad, category_trending_videos_last_7D,
+       category_avg_n_views_7D, category_avg_n_comments_7D, category_view_like_ratio_7D,
+       channel_trending_videos_last_7D, channel_avg_n_views_7D, channel_avg_n_comments_7D,
+       channel_view_like_ratio_7D
+FROM slice"""
+
+CURRENT_ENTITY_TABLES_SQL = "WITH " + snapshot_cte() + """
+SELECT 'channel' AS entity, channelTitle AS key,
+       channel_trending_videos_last_7D AS trending_videos_last_7D,
+       log_channel_avg_n_views_7D AS avg_n_views_7D,
+       log_channel_avg_n_comments_7D AS avg_n_comments_7D,
+       log_channel_view_like_ratio_7D AS view_like_ratio_7D
+FROM ch_full
+UNION ALL
+SELECT 'category', category, category_trending_videos_last_7D, category_avg_n_views_7D,
+       category_avg_n_comments_7D, category_view_like_ratio_7D
+FROM ca_scalar"""
+
+FALLBACK_ROWS_SQL = "WITH " + snapshot_cte() + """
+SELECT entity, feature, value FROM long_form WHERE key = 'unk'"""
+
+FEATURE_SNAPSHOT_SQL = "WITH " + snapshot_cte() + " SELECT * FROM long_form"
+
+ITEM_LISTS_SQL = "WITH " + snapshot_cte() + """
+SELECT 'channel' AS list, channelTitle AS item FROM ch_full
+UNION SELECT 'category', category FROM ca_full"""
+
+CHANNEL_FEATURES_DECIMAL_SQL = "WITH " + snapshot_cte() + """
+SELECT key AS channelTitle, feature, value, CAST(value AS DECIMAL(38, 18)) AS stored,
+       CAST(CAST(value AS DECIMAL(38, 18)) AS DOUBLE) AS restored
+FROM long_form WHERE entity = 'channel'"""
+
+UPSERTED_CHANNEL_STORE_SQL = "WITH " + snapshot_cte() + """
+SELECT ch_full.*, latest.l AS updated_at FROM ch_full, latest
+UNION ALL
+SELECT channelTitle, channel_trending_videos_last_7D, log_channel_avg_n_views_7D,
+       log_channel_avg_n_comments_7D, log_channel_view_like_ratio_7D,
+       timezone('UTC', updated_at)
+FROM channel_store WHERE channelTitle NOT IN (SELECT channelTitle FROM ch_full)"""
+
+UPSERTED_CATEGORY_STORE_SQL = "WITH " + snapshot_cte() + """
+SELECT ca_full.*, latest.l AS updated_at FROM ca_full, latest
+UNION ALL
+SELECT category, category_trending_videos_last_7D, category_avg_n_views_7D,
+       category_avg_n_comments_7D, category_view_like_ratio_7D, NULL,
+       timezone('UTC', updated_at)
+FROM category_store WHERE category NOT IN (SELECT category FROM ca_full)"""

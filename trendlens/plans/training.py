@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from trendlens.config import FeatureConfig
 from trendlens.operators import cleaning, encoding, imputation, rolling, scaling
+from trendlens.plans.facts import CLEAN_CTE, featured_sql
 from trendlens.plans.feed import Feed
 from trendlens.session import new_run_folder
 
@@ -284,3 +285,140 @@ def stacked_splits(spark: SparkSession, base: str,
                    config: FeatureConfig = FeatureConfig()) -> DataFrame:
     """Training and validation rows stacked for the final refit, identity columns dropped."""
     return TrainingData(spark, base, config).encoded().drop("split", "channelTitle", "trending_ts")
+
+
+# Reference SQL (DuckDB, over the input tables as views) --------------------------------
+
+
+SIX_COLUMNS = ["channel_avg_n_views_7D", "channel_avg_n_comments_7D",
+               "channel_view_like_ratio_7D", "category_avg_n_views_7D",
+               "category_avg_n_comments_7D", "category_view_like_ratio_7D"]
+"""Average and ratio features that imputation covers, in output order."""
+
+
+def split_cte() -> str:
+    rows = CLEAN_CTE + """,
+horizon AS (SELECT * FROM clean
+            WHERE trending_ts >= (SELECT max(trending_ts) FROM joined) - INTERVAL 178 DAY),
+feature_rows AS (SELECT * FROM horizon)"""
+    return featured_sql(rows) + """,
+anchor AS (SELECT max(trending_ts) AS b FROM horizon),
+split_rows AS (
+  SELECT CASE WHEN f.trending_ts >= a.b - INTERVAL 21 DAY THEN 'validation' ELSE 'train' END
+         AS split, f.*
+  FROM featured AS f, anchor AS a
+  WHERE f.trending_ts >= a.b - INTERVAL 171 DAY
+)"""
+
+
+def imputed_cte() -> str:
+    nan_means = ",\n".join(
+        f"avg({c}) FILTER (WHERE NOT isnan({c})) AS {c}" for c in SIX_COLUMNS)
+    train_means = ",\n".join(
+        f"avg({c}) FILTER (WHERE isfinite({c})) AS {c}" for c in SIX_COLUMNS)
+    filled = ",\n".join(
+        f"CASE WHEN isnan(s.{c}) THEN coalesce(m.{c}, s.{c}) ELSE s.{c} END AS {c}"
+        for c in SIX_COLUMNS)
+    replaced = ",\n".join(
+        f"CASE WHEN isfinite(n.{c}) THEN n.{c} ELSE t.{c} END AS {c}" for c in SIX_COLUMNS)
+    return split_cte() + f""",
+split_nan_means AS (SELECT split, {nan_means} FROM split_rows GROUP BY split),
+train_finite_means AS (SELECT {train_means} FROM split_rows WHERE split = 'train'),
+nan_filled AS (
+  SELECT s.split, s.channelTitle, s.trending_ts, s.category, s.view_count,
+         s.is_weekday, s.year, s.month,
+         s.category_trending_videos_last_7D, s.channel_trending_videos_last_7D, {filled}
+  FROM split_rows AS s JOIN split_nan_means AS m ON s.split = m.split
+),
+replaced AS (
+  SELECT n.split, n.channelTitle, n.trending_ts, n.category, n.view_count,
+         n.is_weekday, n.year, n.month,
+         n.category_trending_videos_last_7D, n.channel_trending_videos_last_7D, {replaced}
+  FROM nan_filled AS n, train_finite_means AS t
+),
+bounds AS (
+  SELECT min(category_avg_n_views_7D) AS lo, max(category_avg_n_views_7D) AS hi
+  FROM replaced WHERE split = 'train'
+),
+vocab AS (
+  SELECT CAST(row_number() OVER (ORDER BY category) - 1 AS INTEGER) AS position, category,
+         'category_' || replace(split_part(category, '_', 1), ' ', '') AS indicator
+  FROM (SELECT DISTINCT category FROM split_rows WHERE split = 'train') AS v
+),
+encoded AS (
+  SELECT r.split, r.channelTitle, r.trending_ts, r.is_weekday, r.year, r.month,
+         r.category_trending_videos_last_7D,
+         CASE WHEN b.hi = b.lo THEN r.category_avg_n_views_7D - b.lo
+              ELSE (r.category_avg_n_views_7D - b.lo) / (b.hi - b.lo) END
+           AS category_avg_n_views_7D,
+         r.category_avg_n_comments_7D, r.category_view_like_ratio_7D,
+         r.channel_trending_videos_last_7D,
+         ln(r.channel_avg_n_views_7D + 1) AS log_channel_avg_n_views_7D,
+         ln(r.channel_avg_n_comments_7D + 1) AS log_channel_avg_n_comments_7D,
+         ln(r.channel_view_like_ratio_7D + 1) AS log_channel_view_like_ratio_7D,
+         ln(r.view_count + 1) AS log_view_count,
+         (SELECT list(CASE WHEN v.category = r.category THEN 1.0 ELSE 0.0 END
+                      ORDER BY v.position) FROM vocab AS v)::DOUBLE[] AS category_onehot
+  FROM replaced AS r, bounds AS b
+)"""
+
+
+_IDENT = "split, channelTitle, trending_ts, category"
+
+SPLIT_ROWS_SQL = "WITH " + split_cte() + f"""
+SELECT {_IDENT}, view_count, category_trending_videos_last_7D, category_avg_n_views_7D,
+       category_avg_n_comments_7D, category_view_like_ratio_7D,
+       channel_trending_videos_last_7D, channel_avg_n_views_7D, channel_avg_n_comments_7D,
+       channel_view_like_ratio_7D
+FROM split_rows"""
+
+SPLIT_COLUMN_MEANS_SQL = "WITH " + split_cte() + "\n" + "\nUNION ALL\n".join(
+    f"""SELECT split, '{c}' AS "column", count(*) FILTER (WHERE isfinite({c})) AS n_finite,
+       avg({c}) FILTER (WHERE isfinite({c})) AS finite_mean,
+       count(*) FILTER (WHERE isinf({c})) AS n_inf, count(*) FILTER (WHERE isnan({c})) AS n_nan
+FROM split_rows GROUP BY split""" for c in SIX_COLUMNS)
+
+NAN_IMPUTED_ROWS_SQL = "WITH " + imputed_cte() + f"""
+SELECT {_IDENT}, {', '.join(SIX_COLUMNS)} FROM nan_filled"""
+
+IMPUTED_ROWS_SQL = "WITH " + imputed_cte() + f"""
+SELECT {_IDENT}, {', '.join(SIX_COLUMNS)} FROM replaced"""
+
+LOG_SCALED_ROWS_SQL = "WITH " + imputed_cte() + f"""
+SELECT {_IDENT}, ln(channel_avg_n_views_7D + 1) AS log_channel_avg_n_views_7D,
+       ln(channel_avg_n_comments_7D + 1) AS log_channel_avg_n_comments_7D,
+       ln(channel_view_like_ratio_7D + 1) AS log_channel_view_like_ratio_7D,
+       ln(view_count + 1) AS log_view_count
+FROM replaced"""
+
+MINMAX_BOUNDS_SQL = "WITH " + imputed_cte() + """
+SELECT 'category_avg_n_views_7D' AS "column", lo, hi FROM bounds"""
+
+MINMAX_SCALED_ROWS_SQL = "WITH " + imputed_cte() + f"""
+SELECT {_IDENT}, r.category_avg_n_views_7D AS raw,
+       CASE WHEN b.hi = b.lo THEN r.category_avg_n_views_7D - b.lo
+            ELSE (r.category_avg_n_views_7D - b.lo) / (b.hi - b.lo) END AS scaled
+FROM replaced AS r, bounds AS b"""
+
+CATEGORY_VOCABULARY_SQL = "WITH " + imputed_cte() + """
+SELECT position, category, indicator FROM vocab"""
+
+ONEHOT_ROWS_SQL = "WITH " + imputed_cte() + f"""
+SELECT {_IDENT},
+       (SELECT list(CASE WHEN v.category = r.category THEN 1.0 ELSE 0.0 END
+                    ORDER BY v.position) FROM vocab AS v)::DOUBLE[] AS category_onehot
+FROM split_rows AS r"""
+
+FITTED_PARAMS_SQL = "WITH " + imputed_cte() + """
+SELECT 'minmax' AS kind, 'category_avg_n_views_7D' AS "column", 0 AS position,
+       CAST(NULL AS VARCHAR) AS level, lo AS value FROM bounds
+UNION ALL SELECT 'minmax', 'category_avg_n_views_7D', 1, NULL, hi FROM bounds
+UNION ALL SELECT 'onehot', 'category', position, category, NULL FROM vocab"""
+
+TRAINING_SET_SQL = "WITH " + imputed_cte() + " SELECT * FROM encoded"
+
+BASELINE_ROWS_SQL = "WITH " + split_cte() + """
+SELECT split, channelTitle, category, ln(view_count + 1) AS log_view_count FROM split_rows"""
+
+STACKED_SPLITS_SQL = "WITH " + imputed_cte() + """
+SELECT * EXCLUDE (split, channelTitle, trending_ts) FROM encoded"""
