@@ -29,8 +29,10 @@ def join_dimension(trending: DataFrame, dimension: DataFrame,
     large fact side never shuffles for this join.
     """
     require_columns(trending, TRENDING_REQUIRED, "trending")
+    video_id = (F.col("video_id") if "video_id" in trending.columns
+                else F.lit(None).cast("string"))
     facts = trending.select(
-        "video_id", "channelTitle",
+        video_id.alias("video_id"), "channelTitle",
         parse_utc_timestamp("trending_date").alias("trending_ts"),
         "categoryId", "likes", "comment_count", "view_count")
     dim = broadcast_if_small(dimension, config.max_broadcast_rows)
