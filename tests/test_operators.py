@@ -165,3 +165,41 @@ def test_payload_last_key_wins_and_invalid_text(spark):
     out = {r[0]: tuple(r[1:]) for r in df.select("id", valid, n, total).collect()}
     assert out == {1: (True, 1, 3.0), 2: (True, 0, 0.0), 3: (False, None, None),
                    4: (False, None, None), 5: (False, None, None), 6: (True, 2, -1.5)}
+
+
+def test_window_can_exclude_the_current_day(spark):
+    from trendlens.config import FeatureConfig
+
+    rows = [("A", "2024-01-01T00:00:00Z", "Music", 1, 1, 10),
+            ("A", "2024-01-02T00:00:00Z", "Music", 1, 1, 30)]
+    df = spark.createDataFrame(rows, "channelTitle string, d string, category string, "
+                                     "likes long, comment_count long, view_count long")
+    facts = df.withColumn("trending_ts", parse_utc_timestamp("d")).drop("d")
+    out = {r["trending_ts"].day: r for r in
+           rolling_features(facts, FeatureConfig(include_current_day=False)).collect()}
+    assert out[1]["channel_trending_videos_last_7D"] == 0
+    assert math.isnan(out[1]["channel_avg_n_views_7D"])
+    assert out[2]["channel_trending_videos_last_7D"] == 1
+    assert out[2]["channel_avg_n_views_7D"] == 10.0
+
+
+def test_padding_can_stay_out_of_counts(spark):
+    from trendlens.operators.rolling import daily_totals
+
+    df = spark.createDataFrame([("A", 5, False), ("A", 0, True)],
+                               "channelTitle string, day_num int, is_pad boolean") \
+        .withColumn("likes", F.lit(0)).withColumn("view_count", F.lit(0)) \
+        .withColumn("comment_count", F.lit(0))
+    every = {r["day_num"]: r["n_rows"] for r in daily_totals(df, "channelTitle").collect()}
+    assert every == {5: 1, 0: 1}
+    counted = {r["day_num"]: r["n_rows"] for r in daily_totals(df, "channelTitle", False).collect()}
+    assert counted == {5: 1, 0: 0}
+
+
+def test_column_families(spark):
+    from trendlens.operators.projection import columns_containing, numeric_columns
+
+    df = spark.createDataFrame([("k", 1.0, 2, "x")], "key string, channel_a double, "
+                                                     "channel_b int, category_c string")
+    assert columns_containing(df, "channel", ("key",)).columns == ["key", "channel_a", "channel_b"]
+    assert numeric_columns(df) == ["channel_a", "channel_b"]

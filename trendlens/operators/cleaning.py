@@ -22,11 +22,13 @@ FACT_COLUMNS = ["channelTitle", "trending_ts", "category", "likes", "comment_cou
 
 
 def join_dimension(trending: DataFrame, dimension: DataFrame,
-                   config: FeatureConfig = FeatureConfig()) -> DataFrame:
+                   config: FeatureConfig = FeatureConfig(),
+                   dimension_rows: int | None = None) -> DataFrame:
     """Each feed row with its category title; rows with a null or unlisted id drop out.
 
     The dimension is one document's items; it is broadcast after a row-count check so the
-    large fact side never shuffles for this join.
+    large fact side never shuffles for this join. ``dimension_rows``, when the caller
+    already counted the dimension, saves the check.
     """
     require_columns(trending, TRENDING_REQUIRED, "trending")
     video_id = (F.col("video_id") if "video_id" in trending.columns
@@ -35,7 +37,10 @@ def join_dimension(trending: DataFrame, dimension: DataFrame,
         video_id.alias("video_id"), "channelTitle",
         parse_utc_timestamp("trending_date").alias("trending_ts"),
         "categoryId", "likes", "comment_count", "view_count")
-    dim = broadcast_if_small(dimension, config.max_broadcast_rows)
+    if dimension_rows is not None:
+        dim = F.broadcast(dimension) if dimension_rows <= config.max_broadcast_rows else dimension
+    else:
+        dim = broadcast_if_small(dimension, config.max_broadcast_rows)
     return (facts.join(dim, "categoryId", "inner")
             .select("video_id", "channelTitle", "trending_ts", "categoryId", "category",
                     "likes", "comment_count", "view_count"))
@@ -76,6 +81,13 @@ class Anchors:
 
     joined_max: int | None
     clean_max: int | None
+    joined_min: int | None = None
+
+    def history_days(self) -> int:
+        """Whole UTC days touched from the earliest to the latest joined timestamp."""
+        if self.joined_min is None or self.joined_max is None:
+            return 0
+        return int(self.joined_max // _MICROS_PER_DAY - self.joined_min // _MICROS_PER_DAY) + 1
 
     @staticmethod
     def _back(anchor: int | None, days: int) -> int | None:
@@ -109,8 +121,9 @@ def compute_anchors(joined: DataFrame) -> Anchors:
         F.unix_micros(F.max("trending_ts")).alias("joined_max"),
         F.unix_micros(F.max(F.when(F.col("view_count").isNotNull(), F.col("trending_ts"))))
         .alias("clean_max"),
+        F.unix_micros(F.min("trending_ts")).alias("joined_min"),
     ).first()
-    return Anchors(row["joined_max"], row["clean_max"])
+    return Anchors(row["joined_max"], row["clean_max"], row["joined_min"])
 
 
 def anchors_frame(joined: DataFrame, config: FeatureConfig = FeatureConfig()) -> DataFrame:

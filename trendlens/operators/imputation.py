@@ -21,9 +21,11 @@ from pyspark.sql import functions as F
 
 from trendlens.functions.numeric import NAN, NEG_INF, POS_INF, is_finite
 
-def finite_stats(df: DataFrame, columns: list[str], group: str | None = "split") -> DataFrame:
+def finite_stats(df: DataFrame, columns: list[str], group: str | None = "split",
+                 extra: list[Column] | None = None) -> DataFrame:
     """Long table: ``[group,] column, n_finite, finite_mean, finite_min, finite_max,
-    n_pos_inf, n_neg_inf, n_nan``. Repeated rows count each time."""
+    n_pos_inf, n_neg_inf, n_nan``. Repeated rows count each time. ``extra`` aggregates are
+    computed in the same pass and repeated on every row of their group."""
     aggs = []
     for c in columns:
         x = F.col(c)
@@ -39,10 +41,13 @@ def finite_stats(df: DataFrame, columns: list[str], group: str | None = "split")
             F.count(F.when(F.isnan(x), 1)).alias("n_nan"),
         ).alias(f"s_{len(aggs)}"))
     keys = [group] if group else []
-    wide = df.groupBy(*keys).agg(*aggs)
-    stacked = wide.select(*keys, F.explode(F.array(*[F.col(f"s_{i}") for i in range(len(aggs))]))
+    extras = extra or []
+    wide = df.groupBy(*keys).agg(*aggs, *extras)
+    extra_names = wide.columns[len(keys) + len(aggs):]
+    stacked = wide.select(*keys, *extra_names,
+                          F.explode(F.array(*[F.col(f"s_{i}") for i in range(len(aggs))]))
                           .alias("s"))
-    return stacked.select(*keys, "s.*")
+    return stacked.select(*keys, "s.*", *extra_names)
 
 
 @dataclass(frozen=True)
@@ -73,8 +78,13 @@ class ColumnStats:
 
 def collect_stats(stats: DataFrame, group: str | None = "split") -> dict:
     """``{(group value, column): ColumnStats}`` from :func:`finite_stats` output."""
+    return collect_stats_rows(stats.collect(), group)
+
+
+def collect_stats_rows(rows: list, group: str | None = "split") -> dict:
+    """:func:`collect_stats` over rows already collected."""
     out = {}
-    for r in stats.collect():
+    for r in rows:
         key = (r[group] if group else None, r["column"])
         out[key] = ColumnStats(r["n_finite"], r["finite_mean"], r["finite_min"], r["finite_max"],
                                r["n_pos_inf"], r["n_neg_inf"], r["n_nan"])

@@ -33,10 +33,12 @@ def production_versions(versions: DataFrame) -> DataFrame:
     return best.select("model", "b.version", "b.run_id")
 
 
-def promote(versions: DataFrame, model: str, run_id: str) -> DataFrame:
+def promote(versions: DataFrame, model: str, run_id: str,
+            extra: dict | None = None) -> DataFrame:
     """The version table after registering ``run_id`` as the new production version of
     ``model``: version one above the model's highest (1 if none), key ``model-version``;
-    earlier production rows of the model become archived; everything else is unchanged."""
+    earlier production rows of the model become archived; everything else is unchanged.
+    ``extra`` gives values of further registry columns for the new row (e.g. created_at)."""
     is_model = F.col("model") == F.lit(model)
     demoted = versions.withColumn(
         "stage",
@@ -47,5 +49,6 @@ def promote(versions: DataFrame, model: str, run_id: str) -> DataFrame:
     new_row = next_version.select(
         F.concat(F.lit(f"{model}-"), F.col("version").cast("string")).alias("version_key"),
         F.lit(model).alias("model"), "version", F.lit(run_id).alias("run_id"),
-        F.lit(PRODUCTION).alias("stage"))
+        F.lit(PRODUCTION).alias("stage"),
+        *[value.alias(name) for name, value in (extra or {}).items()])
     return demoted.unionByName(new_row, allowMissingColumns=True)

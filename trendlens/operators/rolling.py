@@ -26,17 +26,24 @@ def with_day(facts: DataFrame) -> DataFrame:
     return facts.withColumn("day_num", day_number("trending_ts"))
 
 
-def daily_totals(facts: DataFrame, key: str) -> DataFrame:
-    """Per (key, day): row count and sums of likes, views and comments (0 when all null)."""
+def daily_totals(facts: DataFrame, key: str, count_padding: bool = True) -> DataFrame:
+    """Per (key, day): row count and sums of likes, views and comments (0 when all null).
+    With ``count_padding`` false, rows flagged ``is_pad`` add nothing to the count."""
     days = facts if "day_num" in facts.columns else with_day(facts)
+    if count_padding or "is_pad" not in days.columns:
+        counted = F.count(F.lit(1))
+    else:
+        counted = F.count(F.when(~F.col("is_pad"), 1))
     return (days.groupBy(key, "day_num")
-            .agg(F.count(F.lit(1)).alias("n_rows"),
+            .agg(counted.alias("n_rows"),
                  *[F.coalesce(F.sum(m), F.lit(0)).cast("bigint").alias(f"{m}_sum")
                    for m in MEASURES]))
 
 
-def _frame(key: str, n: int) -> Window:
-    return Window.partitionBy(key).orderBy("day_num").rangeBetween(-(n - 1), 0)
+def _frame(key: str, n: int, include_current_day: bool = True) -> Window:
+    """``[day - (n - 1), day]``, or ``[day - n, day - 1]`` without the current day."""
+    lo, hi = (-(n - 1), 0) if include_current_day else (-n, -1)
+    return Window.partitionBy(key).orderBy("day_num").rangeBetween(lo, hi)
 
 
 def rolling_totals(daily: DataFrame, key: str, entity: str,
@@ -45,10 +52,13 @@ def rolling_totals(daily: DataFrame, key: str, entity: str,
     and the row count ``{entity}_trending_videos_last_{n}D``."""
     cols: list[Column] = [F.col(key), F.col("day_num")]
     for n in config.window_days:
-        w = _frame(key, n)
-        cols.append(F.sum("n_rows").over(w).cast("bigint").alias(config.count_col(entity, n)))
+        w = _frame(key, n, config.include_current_day)
+        zero = F.lit(0).cast("bigint")
+        cols.append(F.coalesce(F.sum("n_rows").over(w).cast("bigint"), zero)
+                    .alias(config.count_col(entity, n)))
         for m in MEASURES:
-            cols.append(F.sum(f"{m}_sum").over(w).cast("bigint").alias(f"{entity}_{m}_sum_{n}D"))
+            cols.append(F.coalesce(F.sum(f"{m}_sum").over(w).cast("bigint"), zero)
+                        .alias(f"{entity}_{m}_sum_{n}D"))
     return daily.select(*cols)
 
 
@@ -74,8 +84,8 @@ def entity_features(facts: DataFrame, entity: str,
                     config: FeatureConfig = FeatureConfig()) -> DataFrame:
     """(key, day_num) and the entity's rolling features."""
     key = ENTITY_KEYS[entity]
-    return rolling_ratios(rolling_totals(daily_totals(facts, key), key, entity, config),
-                          key, entity, config)
+    daily = daily_totals(facts, key, config.count_padding)
+    return rolling_ratios(rolling_totals(daily, key, entity, config), key, entity, config)
 
 
 def rolling_features(facts: DataFrame, config: FeatureConfig = FeatureConfig(),

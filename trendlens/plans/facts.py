@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from trendlens.config import FeatureConfig
 from trendlens.operators import cleaning, rolling
-from trendlens.functions.time import calendar_columns
+from trendlens.functions.time import calendar_columns, parse_utc_timestamp, utc_date
 from trendlens.plans.feed import Feed
 from trendlens.sources.tables import read_table
 from trendlens.sources.trending import load_trending, parsed_trending_dates
@@ -180,6 +180,34 @@ def featured_facts(spark: SparkSession, base: str,
 
 
 
+def feed_quality_report(spark: SparkSession, base: str,
+                        config: FeatureConfig = FeatureConfig()) -> DataFrame:
+    """Per UTC day of arrival: how many feed rows came in, how many had an unparsable
+    trending date, no view count or an unlisted category, how many are usable for
+    features, and how many arrived more than a day after their trending date (with the
+    longest delay in days). One grouped aggregate over the feed; the listed category ids
+    are the size-checked dimension, broadcast."""
+    feed = Feed(spark, base, config)
+    listed = feed.dimension.select("categoryId").distinct().withColumn("listed", F.lit(True))
+    if feed.dimension_rows <= config.max_broadcast_rows:
+        listed = F.broadcast(listed)
+    rows = feed.trending.select(
+        utc_date("ingested_at").alias("ingest_day"), "ingested_at", "categoryId", "view_count",
+        parse_utc_timestamp("trending_date").alias("trending_ts"))
+    rows = rows.join(listed, "categoryId", "left")
+    delay_days = (F.unix_micros("ingested_at") - F.unix_micros("trending_ts")) / F.lit(86_400_000_000)
+    usable = (F.col("trending_ts").isNotNull() & F.col("view_count").isNotNull()
+              & F.col("listed").isNotNull())
+    return rows.groupBy("ingest_day").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count(F.when(F.col("trending_ts").isNull(), 1)).alias("n_bad_date"),
+        F.count(F.when(F.col("view_count").isNull(), 1)).alias("n_null_views"),
+        F.count(F.when(F.col("listed").isNull(), 1)).alias("n_unlisted_category"),
+        F.count(F.when(usable, 1)).alias("n_usable"),
+        F.count(F.when(delay_days > 1, 1)).alias("n_late"),
+        F.max(delay_days).alias("max_delay_days"))
+
+
 # Reference SQL (DuckDB, over the input tables as views) --------------------------------
 
 def parsed_sql(text: str) -> str:
@@ -385,3 +413,22 @@ SELECT channelTitle, trending_ts, category, view_count, is_weekday, year, month,
        category_view_like_ratio_7D, channel_trending_videos_last_7D, channel_avg_n_views_7D,
        channel_avg_n_comments_7D, channel_view_like_ratio_7D
 FROM featured"""
+
+FEED_QUALITY_SQL = "WITH " + CATEGORY_DIMENSION_CTE + f""",
+rows AS (
+  SELECT CAST(timezone('UTC', t.ingested_at) AS DATE) AS ingest_day,
+         timezone('UTC', t.ingested_at) AS ingested_at, t.view_count,
+         {parsed_sql('t.trending_date')} AS trending_ts,
+         t.categoryId IN (SELECT categoryId FROM dim) AS listed
+  FROM trending AS t
+)
+SELECT ingest_day, count(*) AS n_rows,
+       count(*) FILTER (WHERE trending_ts IS NULL) AS n_bad_date,
+       count(*) FILTER (WHERE view_count IS NULL) AS n_null_views,
+       count(*) FILTER (WHERE listed IS NOT TRUE) AS n_unlisted_category,
+       count(*) FILTER (WHERE trending_ts IS NOT NULL AND view_count IS NOT NULL
+                          AND listed IS TRUE) AS n_usable,
+       count(*) FILTER (WHERE epoch_us(ingested_at) - epoch_us(trending_ts) > 86400000000)
+         AS n_late,
+       max((epoch_us(ingested_at) - epoch_us(trending_ts)) / 86400000000.0) AS max_delay_days
+FROM rows GROUP BY ingest_day"""

@@ -14,7 +14,6 @@ from trendlens.sources.tables import read_table
 from trendlens.sources.validate import (CATEGORY_DOC_REQUIRED, TRENDING_REQUIRED,
                                         require_columns)
 
-_MICROS_PER_DAY = 86_400_000_000
 
 
 @dataclass
@@ -49,7 +48,7 @@ class Feed:
 
     @cached_property
     def joined(self) -> DataFrame:
-        return join_dimension(self.trending, self.dimension, self.config)
+        return join_dimension(self.trending, self.dimension, self.config, self.dimension_rows)
 
     @cached_property
     def facts(self) -> DataFrame:
@@ -75,10 +74,5 @@ class Feed:
         return (self.dimension_rows + 1) * (days + 1)
 
     def history_days(self) -> int:
-        """Days spanned by the whole cleaned history (an upper bound, from one aggregate)."""
-        from pyspark.sql import functions as F
-        row = self.joined.agg(F.unix_micros(F.min("trending_ts")).alias("lo"),
-                              F.unix_micros(F.max("trending_ts")).alias("hi")).first()
-        if row["lo"] is None:
-            return 0
-        return int((row["hi"] - row["lo"]) // _MICROS_PER_DAY) + 1
+        """Days spanned by the whole joined history (taken from the anchors aggregate)."""
+        return self.anchors.history_days()

@@ -23,7 +23,8 @@ from trendlens.sources.tables import read_table
 
 class Snapshot:
     """One snapshot build. ``params`` are the bounds and vocabulary fitted by the training
-    set on the same input; when absent they are fitted here."""
+    set on the same input; when absent they are fitted here, and the cleaned facts are
+    then written once so both passes read that copy instead of the raw feed."""
 
     def __init__(self, spark: SparkSession, base: str, config: FeatureConfig = FeatureConfig(),
                  params: FittedParams | None = None, folder: str | None = None,
@@ -31,9 +32,13 @@ class Snapshot:
         self.spark = spark
         self.base = base
         self.config = config
-        self.feed = feed or Feed(spark, base, config)
         self.folder = folder or new_run_folder(spark, "snapshot")
         self._params = params
+        if feed is None:
+            feed = Feed(spark, base, config)
+            if params is None:
+                feed.persist_facts(self.folder)
+        self.feed = feed
 
     @cached_property
     def params(self) -> FittedParams:
@@ -114,24 +119,20 @@ class Snapshot:
 
     def publish(self, root: str) -> dict[str, str]:
         """Write the feature tables and item lists, and publish merged stores as new
-        versions (the stores being read are left as they are)."""
-        out = {
-            "channel_features": publish.publish(self.channels, root, "channel_features"),
-            "category_features": publish.publish(self.categories_wide(), root, "category_features"),
-            "channel_list": publish.publish(
-                self.channels.select(F.col("channelTitle")).distinct(), root, "channel_list"),
-            "category_list": publish.publish(
-                self.categories.select(F.col("category")).distinct(), root, "category_list"),
-        }
+        versions (the stores being read are left as they are). All six tables become
+        visible together, when their version entries are appended."""
         channel_store = (publish.read_published(self.spark, root, "channel_store")
                          or read_table(self.spark, self.base, "channel_store"))
         category_store = (publish.read_published(self.spark, root, "category_store")
                           or read_table(self.spark, self.base, "category_store"))
-        out["channel_store"] = publish.publish(
-            self.merged_channel_store(channel_store), root, "channel_store")
-        out["category_store"] = publish.publish(
-            self.merged_category_store(category_store), root, "category_store")
-        return out
+        return publish.publish_all({
+            "channel_features": self.channels,
+            "category_features": self.categories_wide(),
+            "channel_list": self.channels.select("channelTitle").distinct(),
+            "category_list": self.categories.select("category").distinct(),
+            "channel_store": self.merged_channel_store(channel_store),
+            "category_store": self.merged_category_store(category_store),
+        }, root)
 
 
 # Jobs ----------------------------------------------------------------------------------

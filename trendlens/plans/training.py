@@ -89,6 +89,7 @@ class TrainingData:
         self.config = config
         self.feed = feed or Feed(spark, base, config)
         self.folder = folder or new_run_folder(spark, "training")
+        self._written: dict[str, str] | None = None
 
     # Fitting -------------------------------------------------------------------------
 
@@ -101,18 +102,37 @@ class TrainingData:
     def stats_frame(self) -> DataFrame:
         return imputation.finite_stats(self.split_rows, self.config.ratio_features(), "split")
 
+    @cached_property
+    def _stats_and_levels(self) -> tuple[dict, list[str]]:
+        """Column statistics per split and the training categories, from one aggregate.
+
+        Categories are dimension titles or 'unk', so the collected set is bounded by the
+        dimension, which was size-checked when it was joined.
+        """
+        stats_df = imputation.finite_stats(
+            self.split_rows, self.config.ratio_features(), "split",
+            extra=[F.collect_set(F.when(F.col("split") == "train", F.col("category")))
+                   .alias("levels")])
+        rows = stats_df.collect()
+        levels = sorted({v for r in rows for v in (r["levels"] or [])})
+        return imputation.collect_stats_rows(rows, "split"), levels
+
     @cached_property
     def stats(self) -> dict:
-        return imputation.collect_stats(self.stats_frame, "split")
+        return self._stats_and_levels[0]
 
     @cached_property
     def imputation_fit(self) -> imputation.ImputationFit:
-        return imputation.fit_imputation(self.stats, self.config.ratio_features(), SPLITS)
+        stats = self.stats
+        if self.config.impute_with_train_stats:
+            stats = {**stats, **{("validation", c): stats[("train", c)]
+                                 for c in self.config.ratio_features() if ("train", c) in stats}}
+        return imputation.fit_imputation(stats, self.config.ratio_features(), SPLITS)
 
     @cached_property
     def vocabulary(self) -> list[str]:
-        train = self.split_rows.where(F.col("split") == "train")
-        return encoding.fit_vocabulary(train, "category", self.config.max_vocabulary)
+        levels = self._stats_and_levels[1]
+        return encoding.vocabulary_from_levels(levels, "category", self.config.max_vocabulary)
 
     @cached_property
     def params(self) -> FittedParams:
@@ -154,22 +174,27 @@ class TrainingData:
                 F.col("log_view_count"),
                 *encoding.onehot_columns("category_onehot", self.params.vocabulary, "category")]
 
+    def written_paths(self) -> dict[str, str]:
+        """Paths of the written sets, writing them on first use."""
+        if self._written is None:
+            self._written = self.write()
+        return self._written
+
     def write(self) -> dict[str, str]:
         """Write train and validation sets (written columns only), the baseline sets and the
         fitted parameters; returns their paths."""
+        sets = os.path.join(self.folder, "sets")
+        baseline_sets = os.path.join(self.folder, "baseline_sets")
+        (self.encoded().select("split", *self.written_columns())
+         .write.mode("overwrite").partitionBy("split").parquet(sets))
+        self.baseline_rows().write.mode("overwrite").partitionBy("split").parquet(baseline_sets)
         paths = {}
-        encoded = self.encoded()
-        baseline = self.baseline_rows()
         for split in SPLITS:
-            name = "train" if split == "train" else "validation"
-            paths[name] = os.path.join(self.folder, name)
-            (encoded.where(F.col("split") == split).select(*self.written_columns())
-             .write.mode("overwrite").parquet(paths[name]))
-            paths[f"{name}_baseline"] = os.path.join(self.folder, f"{name}_baseline")
-            (baseline.where(F.col("split") == split).drop("split")
-             .write.mode("overwrite").parquet(paths[f"{name}_baseline"]))
+            paths[split] = os.path.join(sets, f"split={split}")
+            paths[f"{split}_baseline"] = os.path.join(baseline_sets, f"split={split}")
         paths["fitted_params"] = os.path.join(self.folder, "fitted_params")
         self.params.to_frame(self.spark).write.mode("overwrite").parquet(paths["fitted_params"])
+        self._written = paths
         return paths
 
 

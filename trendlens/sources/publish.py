@@ -1,7 +1,7 @@
 """Versioned publishing on plain Parquet.
 
-Each publication writes a new data folder, then appends one row naming it to the table's
-version log. Readers follow the newest log row, so they never see a partly written
+Each publication writes new data folders, then appends rows naming them to the version
+log of the publishing root. Readers follow the newest log row, so they never see a partly written
 version, and no version being read is ever overwritten.
 """
 
@@ -19,23 +19,32 @@ _LOG = "_versions"
 
 def publish(df: DataFrame, root: str, name: str) -> str:
     """Write ``df`` as a new version of table ``name`` under ``root``; return its folder."""
+    return publish_all({name: df}, root)[name]
+
+
+def publish_all(tables: dict[str, DataFrame], root: str) -> dict[str, str]:
+    """Write each table as a new version, then make all of them visible at once by
+    appending their entries to the version log of ``root`` last."""
     micros = time.time_ns() // 1000
-    path = os.path.join(root, name, f"v{micros:020d}-{uuid.uuid4().hex[:8]}")
-    df.write.mode("errorifexists").parquet(path)
-    spark = df.sparkSession
-    entry = spark.createDataFrame([(name, path, micros)],
-                                  "table string, path string, published_micros long")
-    entry.write.mode("append").parquet(os.path.join(root, name, _LOG))
-    return path
+    paths = {}
+    for name, df in tables.items():
+        paths[name] = os.path.join(root, name, f"v{micros:020d}-{uuid.uuid4().hex[:8]}")
+        df.write.mode("errorifexists").parquet(paths[name])
+    spark = next(iter(tables.values())).sparkSession
+    entries = spark.createDataFrame([(name, path, micros) for name, path in paths.items()],
+                                    "table string, path string, published_micros long")
+    entries.write.mode("append").parquet(os.path.join(root, _LOG))
+    return paths
 
 
 def latest_version_path(spark: SparkSession, root: str, name: str) -> str | None:
-    log_path = os.path.join(root, name, _LOG)
+    log_path = os.path.join(root, _LOG)
     try:
         log = spark.read.parquet(log_path)
     except Exception:
         return None
-    row = log.agg(F.max_by("path", "published_micros").alias("path")).first()
+    row = (log.where(F.col("table") == name)
+           .agg(F.max_by("path", "published_micros").alias("path")).first())
     return row["path"] if row else None
 
 
