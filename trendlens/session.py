@@ -59,3 +59,12 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
 
 def new_run_id() -> str:
     return "RUN-" + uuid.uuid4().hex[:10].upper()
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on any file system Spark can read (local, HDFS, object
+    stores)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
