@@ -203,3 +203,27 @@ def test_column_families(spark):
                                                      "channel_b int, category_c string")
     assert columns_containing(df, "channel", ("key",)).columns == ["key", "channel_a", "channel_b"]
     assert numeric_columns(df) == ["channel_a", "channel_b"]
+
+
+def test_missing_columns_stop_before_rows_are_read(spark, tmp_path):
+    from trendlens.plans.feed import Feed
+    from trendlens.sources.validate import MissingColumnsError
+
+    folder = tmp_path / "tables"
+    spark.createDataFrame([("A", "2024-01-01T00:00:00Z")], "channelTitle string, trending_date string") \
+        .write.parquet(str(folder / "trending.parquet"))
+    with pytest.raises(MissingColumnsError, match="categoryId, likes, comment_count, view_count"):
+        _ = Feed(spark, str(folder)).trending
+
+
+def test_loaded_feed_splits_into_typed_and_quarantine(spark, data_dir):
+    import os
+
+    from trendlens.plans.facts import loaded_trending
+
+    base = os.path.join(data_dir, "odd")
+    out = loaded_trending(spark, base)
+    raw = spark.read.parquet(os.path.join(base, "trending.parquet"))
+    assert out.count() == raw.count()
+    reasons = {r["reason"]: r["count"] for r in out.groupBy("reason").count().collect()}
+    assert reasons.get("bad_date", 0) > 0 and None in reasons

@@ -3,6 +3,8 @@ trailing-window features."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,8 @@ from trendlens.operators import cleaning, rolling
 from trendlens.functions.time import calendar_columns, parse_utc_timestamp, utc_date
 from trendlens.plans.feed import Feed
 from trendlens.sources.tables import read_table
-from trendlens.sources.trending import load_trending, parsed_trending_dates
+from trendlens.session import new_run_folder
+from trendlens.sources.trending import load_trending, parsed_trending_dates, write_loaded_trending
 from trendlens.sources.validate import (CATEGORY_DOC_REQUIRED, TRENDING_REQUIRED,
                                         required_columns_report)
 
@@ -30,8 +33,14 @@ def trending_date_parsing(spark: SparkSession, base: str) -> DataFrame:
 
 
 def loaded_trending(spark: SparkSession, base: str) -> DataFrame:
-    """The typed feed with parsed timestamps and the reason a row is unusable, if any."""
-    return load_trending(Feed(spark, base).trending)
+    """Load the feed: usable rows go to a typed table and the others, with their reason, to
+    a quarantine table (each row to exactly one); returns every row with its reason."""
+    loaded = load_trending(Feed(spark, base).trending)
+    folder = new_run_folder(spark, "load")
+    typed, quarantine = os.path.join(folder, "trending_typed"), os.path.join(folder, "quarantine")
+    write_loaded_trending(loaded, typed, quarantine)
+    return spark.read.parquet(typed).withColumn("reason", F.lit(None).cast("string")) \
+        .unionByName(spark.read.parquet(quarantine))
 
 
 def category_table(spark: SparkSession, base: str) -> DataFrame:

@@ -188,9 +188,11 @@ def item_lists(spark: SparkSession, base: str,
                config: FeatureConfig = FeatureConfig()) -> DataFrame:
     """Channels and categories a user can choose from, 'unk' included; also written."""
     snap = Snapshot(spark, base, config)
-    lists = snap.item_lists()
-    lists.write.mode("overwrite").partitionBy("list").parquet(os.path.join(snap.folder, "item_lists"))
-    return lists
+    publish.publish_all({
+        "channel_list": snap.channels.select("channelTitle").distinct(),
+        "category_list": snap.categories.select("category").distinct(),
+    }, os.path.join(snap.folder, "published"))
+    return snap.item_lists()
 
 
 def channel_features_decimal(spark: SparkSession, base: str,
