@@ -12,10 +12,10 @@ UNKNOWN = "unk"
 class FeatureConfig:
     """Window lengths, horizons and model budgets of one pipeline run.
 
-    The defaults are those of the original weekly job: one 7-day window, 150 training days,
-    21 validation days, 20 tuning trials of 100 boosting rounds and a 50-round final fit.
+    The defaults describe the weekly job: one 7-day window, 150 training days, 21
+    validation days, 20 tuning trials of 100 boosting rounds and a 50-round final fit.
 
-    Corrections to the original behaviour are opt-in: ``include_current_day=False`` makes
+    Variants of the default behaviour are opt-in: ``include_current_day=False`` makes
     a window end the day before the row's day (so features no longer contain the row's
     own views); ``count_padding=False`` keeps the snapshot's zero rows out of the counts;
     ``impute_with_train_stats=True`` fills validation NaN with training means.

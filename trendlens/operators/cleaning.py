@@ -1,6 +1,6 @@
 """From raw feed rows to the cleaned fact table every feature job starts from.
 
-The order matters and follows the original job: inner join to the category dimension,
+The order matters: inner join to the category dimension,
 project six columns, deduplicate, drop rows without views or date, then name missing
 keys 'unk' (without deduplicating again).
 """

@@ -92,29 +92,29 @@ def collect_stats_rows(rows: list, group: str | None = "split") -> dict:
 
 
 class NoFiniteValuesError(ValueError):
-    """A column has no finite reference value to impute with."""
+    """A column has no finite basis value to impute with."""
 
 
 @dataclass(frozen=True)
 class ImputationFit:
-    """Per column: the reference mean ``m`` for infinities and, per group, the NaN fill."""
+    """Per column: the basis mean ``m`` for infinities and, per group, the NaN fill."""
 
     columns: tuple[str, ...]
-    reference_mean: dict[str, float]
+    basis_mean: dict[str, float]
     nan_fill: dict[tuple[str, str], float]
     groups: tuple[str, ...]
     group: str | None
 
 
 def fit_imputation(stats: dict, columns: list[str], groups: list[str] | tuple[str, ...],
-                   reference: str | None = "train", group: str | None = "split") -> ImputationFit:
-    """Fit the rules above from collected statistics. ``reference`` names the group whose
+                   basis: str | None = "train", group: str | None = "split") -> ImputationFit:
+    """Fit the rules above from collected statistics. ``basis`` names the group whose
     finite mean replaces infinities (None when there are no groups)."""
     missing = [c for c in columns
-               if (reference, c) not in stats or stats[(reference, c)].n_finite == 0]
+               if (basis, c) not in stats or stats[(basis, c)].n_finite == 0]
     if missing:
-        raise NoFiniteValuesError("no finite reference values in: " + ", ".join(missing))
-    ref = {c: stats[(reference, c)].finite_mean for c in columns}
+        raise NoFiniteValuesError("no finite basis values in: " + ", ".join(missing))
+    ref = {c: stats[(basis, c)].finite_mean for c in columns}
     nan_fill = {}
     for g in groups:
         for c in columns:
@@ -144,12 +144,12 @@ def fill_nan(df: DataFrame, fit: ImputationFit) -> DataFrame:
 
 def replace_non_finite(df: DataFrame, fit: ImputationFit) -> DataFrame:
     """Both steps: NaN as in :func:`fill_nan`, then every infinity (and any NaN a group could
-    not fill) takes the reference mean. The result has no NaN or infinity."""
+    not fill) takes the basis mean. The result has no NaN or infinity."""
     filled = fill_nan(df, fit)
     cols = {}
     for c in fit.columns:
         x = F.col(c)
-        cols[c] = F.when(is_finite(x) | x.isNull(), x).otherwise(F.lit(fit.reference_mean[c]))
+        cols[c] = F.when(is_finite(x) | x.isNull(), x).otherwise(F.lit(fit.basis_mean[c]))
     return filled.withColumns(cols)
 
 
@@ -157,11 +157,11 @@ def imputed_bounds(stats: dict, fit: ImputationFit, column: str,
                    group_value: str | None = "train") -> tuple[float, float]:
     """Min and max of a column after :func:`replace_non_finite` in one group, derived from
     the statistics without another pass: the finite values plus, when any value was not
-    finite, the reference mean."""
+    finite, the basis mean."""
     s = stats[(group_value, column)]
     values = [v for v in (s.finite_min, s.finite_max) if v is not None]
     if s.n_inf or s.n_nan:
-        fill = fit.reference_mean[column]
+        fill = fit.basis_mean[column]
         if s.n_nan and not s.n_inf and group_value in fit.groups:
             fill_nan_value = fit.nan_fill[(group_value, column)]
             if math.isfinite(fill_nan_value):

@@ -47,7 +47,7 @@ def impute_slice(slice_rows: DataFrame, config: FeatureConfig) -> DataFrame:
     slice rows (pads included, repeats counted)."""
     cols = config.ratio_features()
     stats = imputation.collect_stats(imputation.finite_stats(slice_rows, cols, None), None)
-    fit = imputation.fit_imputation(stats, cols, [None], reference=None, group=None)
+    fit = imputation.fit_imputation(stats, cols, [None], basis=None, group=None)
     return imputation.replace_non_finite(slice_rows, fit)
 
 

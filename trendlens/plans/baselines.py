@@ -79,7 +79,7 @@ def channel_views_display(spark: SparkSession, base: str,
                     format_whole(views).alias("display"))
 
 
-# Reference SQL (DuckDB, over the input tables as views) --------------------------------
+# DuckDB SQL stating what each job returns, over the input tables as views ----------
 
 _BASE_CTE = ("WITH " + training.split_cte() + """,
 base_rows AS (SELECT split, channelTitle, category, ln(view_count + 1) AS log_view_count

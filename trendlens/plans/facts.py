@@ -217,7 +217,7 @@ def feed_quality_report(spark: SparkSession, base: str,
         F.max(delay_days).alias("max_delay_days"))
 
 
-# Reference SQL (DuckDB, over the input tables as views) --------------------------------
+# DuckDB SQL stating what each job returns, over the input tables as views ----------
 
 def parsed_sql(text: str) -> str:
     """DuckDB expression for the strict UTC timestamp rule."""

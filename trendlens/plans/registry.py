@@ -54,7 +54,7 @@ def category_indicators(spark: SparkSession, base: str) -> DataFrame:
             .select("category", "indicator", (F.col("n") > 1).alias("collides")))
 
 
-# Reference SQL (DuckDB, over the input tables as views) --------------------------------
+# DuckDB SQL stating what each job returns, over the input tables as views ----------
 
 BEST_TRIAL_SQL = """
 SELECT run_id, trial, rmse, params FROM (

@@ -224,7 +224,7 @@ def upserted_category_store(spark: SparkSession, base: str,
     return spark.read.parquet(path)
 
 
-# Reference SQL (DuckDB, over the input tables as views) --------------------------------
+# DuckDB SQL stating what each job returns, over the input tables as views ----------
 
 
 CHANNEL_FEATURES = ["channel_trending_videos_last_7D", "log_channel_avg_n_views_7D",

@@ -312,7 +312,7 @@ def stacked_splits(spark: SparkSession, base: str,
     return TrainingData(spark, base, config).encoded().drop("split", "channelTitle", "trending_ts")
 
 
-# Reference SQL (DuckDB, over the input tables as views) --------------------------------
+# DuckDB SQL stating what each job returns, over the input tables as views ----------
 
 
 SIX_COLUMNS = ["channel_avg_n_views_7D", "channel_avg_n_comments_7D",
