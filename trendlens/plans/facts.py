@@ -217,6 +217,23 @@ def feed_quality_report(spark: SparkSession, base: str,
         F.max(delay_days).alias("max_delay_days"))
 
 
+def channel_title_variants(spark: SparkSession, base: str) -> DataFrame:
+    """Channels (by their stable channelId) that trended under more than one exact title,
+    one row per (channelId, title) with its row count and first and last trending time.
+    Features are keyed by the exact title, so each variant here is a separate channel to
+    them; trailing spaces and renames show up as variants."""
+    feed = read_table(spark, base, "trending").select(
+        "channelId", "channelTitle", parse_utc_timestamp("trending_date").alias("trending_ts"))
+    titled = feed.where(F.col("channelTitle").isNotNull())
+    per_title = titled.groupBy("channelId", "channelTitle").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.min("trending_ts").alias("first_ts"),
+        F.max("trending_ts").alias("last_ts"))
+    multi = (per_title.groupBy("channelId").agg(F.count(F.lit(1)).alias("n_titles"))
+             .where(F.col("n_titles") > 1))
+    return per_title.join(multi, "channelId", "inner").select(
+        "channelId", "channelTitle", "n_titles", "n_rows", "first_ts", "last_ts")
+
+
 # DuckDB SQL stating what each job returns, over the input tables as views ----------
 
 def parsed_sql(text: str) -> str:
@@ -441,3 +458,15 @@ SELECT ingest_day, count(*) AS n_rows,
          AS n_late,
        max((epoch_us(ingested_at) - epoch_us(trending_ts)) / 86400000000.0) AS max_delay_days
 FROM rows GROUP BY ingest_day"""
+
+CHANNEL_TITLE_VARIANTS_SQL = f"""
+WITH per_title AS (
+  SELECT channelId, channelTitle, count(*) AS n_rows,
+         min({parsed_sql('trending_date')}) AS first_ts,
+         max({parsed_sql('trending_date')}) AS last_ts
+  FROM trending WHERE channelTitle IS NOT NULL GROUP BY channelId, channelTitle
+),
+multi AS (SELECT channelId, count(*) AS n_titles FROM per_title GROUP BY channelId
+          HAVING count(*) > 1)
+SELECT p.channelId, p.channelTitle, m.n_titles, p.n_rows, p.first_ts, p.last_ts
+FROM per_title AS p JOIN multi AS m ON p.channelId = m.channelId"""
