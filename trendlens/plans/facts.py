@@ -234,6 +234,30 @@ def channel_title_variants(spark: SparkSession, base: str) -> DataFrame:
         "channelId", "channelTitle", "n_titles", "n_rows", "first_ts", "last_ts")
 
 
+def category_title_history(spark: SparkSession, base: str) -> DataFrame:
+    """Category ids whose title is not the same in every downloaded category document:
+    one row per (categoryId, document listing it) with that document's title, for ids
+    that some document leaves out or that carry different or missing titles. Shows the
+    renames and additions that the dimension resolves by using the newest document."""
+    docs = read_table(spark, base, "category_docs").select("etag", "fetched_at", "items")
+    n_docs = docs.count()
+    items = (docs.select("etag", "fetched_at", F.explode("items").alias("item"))
+             .where(F.col("item.id").rlike(r"^[0-9]+$"))
+             .select("etag", "fetched_at",
+                     F.col("item.id").try_cast("bigint").alias("categoryId"),
+                     F.col("item.snippet.title").alias("title"))
+             .where(F.col("categoryId").isNotNull())
+             .distinct())
+    per_id = items.groupBy("categoryId").agg(
+        F.count_distinct("etag").alias("n_listed"),
+        F.count_distinct("title").alias("n_titles"),
+        F.count(F.when(F.col("title").isNull(), 1)).alias("n_null"))
+    changing = per_id.where((F.col("n_titles") > 1) | (F.col("n_listed") < F.lit(n_docs))
+                            | ((F.col("n_null") > 0) & (F.col("n_titles") > 0)))
+    return items.join(changing.select("categoryId"), "categoryId", "inner").select(
+        "categoryId", "etag", "fetched_at", "title")
+
+
 # DuckDB SQL stating what each job returns, over the input tables as views ----------
 
 def parsed_sql(text: str) -> str:
@@ -470,3 +494,20 @@ multi AS (SELECT channelId, count(*) AS n_titles FROM per_title GROUP BY channel
           HAVING count(*) > 1)
 SELECT p.channelId, p.channelTitle, m.n_titles, p.n_rows, p.first_ts, p.last_ts
 FROM per_title AS p JOIN multi AS m ON p.channelId = m.channelId"""
+
+CATEGORY_TITLE_HISTORY_SQL = """
+WITH items AS (
+  SELECT DISTINCT etag, timezone('UTC', fetched_at) AS fetched_at,
+         TRY_CAST(it.id AS BIGINT) AS categoryId, it.snippet.title AS title
+  FROM (SELECT etag, fetched_at, unnest(items) AS it FROM category_docs) AS d
+  WHERE regexp_full_match(it.id, '[0-9]+') AND TRY_CAST(it.id AS BIGINT) IS NOT NULL
+),
+per_id AS (
+  SELECT categoryId, count(DISTINCT etag) AS n_listed, count(DISTINCT title) AS n_titles,
+         count(*) FILTER (WHERE title IS NULL) AS n_null
+  FROM items GROUP BY categoryId
+)
+SELECT i.categoryId, i.etag, i.fetched_at, i.title
+FROM items AS i JOIN per_id AS p ON i.categoryId = p.categoryId
+WHERE p.n_titles > 1 OR p.n_listed < (SELECT count(*) FROM category_docs)
+   OR (p.n_null > 0 AND p.n_titles > 0)"""
