@@ -159,12 +159,15 @@ def test_best_trial_ties_and_non_finite(spark):
 def test_payload_last_key_wins_and_invalid_text(spark):
     # Payloads are made up for the test.
     rows = [(1, '{"a": 1, "a": 3, "b": null}'), (2, "{}"), (3, '{"a": "1"}'), (4, '{"a": 1'),
-            (5, "[1, 2]"), (6, '{"a": -2.5, "b": 1}')]
+            (5, "[1, 2]"), (6, '{"a": -2.5, "b": 1}'), (7, '{"a": 1} x'), (8, "{'a': 1}"),
+            (9, '{"a": NaN}'), (10, '{"a": 1}{"b": 2}'), (11, ' {"a": 2} '), (12, "")]
     df = spark.createDataFrame(rows, "id long, p string")
     valid, n, total = amount_map_summary(F.col("p"))
     out = {r[0]: tuple(r[1:]) for r in df.select("id", valid, n, total).collect()}
-    assert out == {1: (True, 1, 3.0), 2: (True, 0, 0.0), 3: (False, None, None),
-                   4: (False, None, None), 5: (False, None, None), 6: (True, 2, -1.5)}
+    invalid = (False, None, None)
+    assert out == {1: (True, 1, 3.0), 2: (True, 0, 0.0), 3: invalid, 4: invalid, 5: invalid,
+                   6: (True, 2, -1.5), 7: invalid, 8: invalid, 9: invalid, 10: invalid,
+                   11: (True, 1, 2.0), 12: invalid}
 
 
 def test_window_can_exclude_the_current_day(spark):

@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 def amount_map_summary(payload: Column) -> tuple[Column, Column, Column]:
     """``(valid, n_amounts, total)`` of a JSON object whose values are numbers or null.
 
-    A payload is valid when it parses as one object of numbers or nulls; truncated text,
-    quoted numbers and non-objects are invalid and give null counts. A key repeated inside
-    the object keeps its last value, so earlier entries with the same key are dropped.
+    A payload is valid when the whole text is one JSON object of numbers or nulls;
+    truncated text, trailing text, quoted numbers, single quotes, NaN tokens and non-objects
+    are invalid and give null counts. A key repeated inside the object keeps its last
+    value, so earlier entries with the same key are dropped.
     """
-    parsed = F.from_json(payload, "map<string,double>")
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    single_value = F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1
+    parsed = F.when(single_value, F.from_json(payload, "map<string,double>", strict))
     entries = F.map_entries(parsed)
     last_wins = F.filter(
         entries,

@@ -54,10 +54,12 @@ def joined_trending(spark: SparkSession, base: str) -> DataFrame:
 
 
 def distinct_facts(spark: SparkSession, base: str) -> DataFrame:
+    """Joined feed rows reduced to distinct six-column fact tuples."""
     return cleaning.dedupe_facts(Feed(spark, base).joined)
 
 
 def complete_facts(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct fact tuples that have both a view count and a trending timestamp."""
     return cleaning.drop_incomplete(cleaning.dedupe_facts(Feed(spark, base).joined))
 
 
