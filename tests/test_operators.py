@@ -230,3 +230,15 @@ def test_loaded_feed_splits_into_typed_and_quarantine(spark, data_dir):
     assert out.count() == raw.count()
     reasons = {r["reason"]: r["count"] for r in out.groupBy("reason").count().collect()}
     assert reasons.get("bad_date", 0) > 0 and None in reasons
+
+
+def test_patterns_reject_a_trailing_newline(spark):
+    from trendlens.sources.categories import category_dimension
+
+    df = spark.createDataFrame([("2024-01-01T00:00:00Z\n",), ("2024-01-01T00:00:00Z",)], "t string")
+    out = [r[0] for r in df.select(parse_utc_timestamp("t")).collect()]
+    assert out[0] is None and out[1] is not None
+    docs = spark.createDataFrame(
+        [("e", 1, [("7\n", ("Seven",)), ("8", ("Eight",))])],
+        "etag string, fetched_at long, items array<struct<id string, snippet struct<title string>>>")
+    assert [tuple(r) for r in category_dimension(docs).collect()] == [(8, "Eight")]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ISO_UTC_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z$"
+ISO_UTC_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z\z"
 """Accepted timestamp text: exactly YYYY-MM-DDTHH:MM:SSZ."""
 
 _ISO_UTC_FORMAT = "yyyy-MM-dd'T'HH:mm:ssX"

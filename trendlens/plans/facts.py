@@ -244,7 +244,7 @@ def category_title_history(spark: SparkSession, base: str) -> DataFrame:
     docs = read_table(spark, base, "category_docs").select("etag", "fetched_at", "items")
     n_docs = docs.count()
     items = (docs.select("etag", "fetched_at", F.explode("items").alias("item"))
-             .where(F.col("item.id").rlike(r"^[0-9]+$"))
+             .where(F.col("item.id").rlike(r"^[0-9]+\z"))
              .select("etag", "fetched_at",
                      F.col("item.id").try_cast("bigint").alias("categoryId"),
                      F.col("item.snippet.title").alias("title"))

@@ -19,7 +19,7 @@ def category_dimension(docs: DataFrame) -> DataFrame:
     newest = docs.agg(F.max_by("items", "fetched_at").alias("items"))
     items = newest.select(F.explode("items").alias("item"))
     return (items
-            .where(F.col("item.id").rlike(r"^[0-9]+$"))
+            .where(F.col("item.id").rlike(r"^[0-9]+\z"))
             .select(F.col("item.id").try_cast("bigint").alias("categoryId"),
                     F.col("item.snippet.title").alias("category"))
             .where(F.col("categoryId").isNotNull())
