@@ -242,3 +242,19 @@ def test_patterns_reject_a_trailing_newline(spark):
         [("e", 1, [("7\n", ("Seven",)), ("8", ("Eight",))])],
         "etag string, fetched_at long, items array<struct<id string, snippet struct<title string>>>")
     assert [tuple(r) for r in category_dimension(docs).collect()] == [(8, "Eight")]
+
+
+def test_indicator_names_with_dots_survive_projection_and_profile(spark):
+    from trendlens.operators.profile import profile
+
+    df = spark.createDataFrame([("Sci.Fi",), ("Music",)], "category string")
+    vocab = ["Music", "Sci.Fi"]
+    enc = df.select(encoding.onehot_array(F.col("category"), vocab).alias("category_onehot"))
+    wide = enc.select(*encoding.onehot_columns("category_onehot", vocab, "category"))
+    assert wide.columns == ["category_Music", "category_Sci.Fi"]
+    row = profile(wide, "wide").first()
+    assert row["n_rows"] == 2 and row["columns"] == wide.columns
+    from trendlens.operators.projection import column
+
+    long = wide.unpivot([], [column(c) for c in wide.columns], "feature", "value")
+    assert long.count() == 4

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from trendlens.config import UNKNOWN, FeatureConfig
 from trendlens.functions.numeric import to_decimal_and_back
 from trendlens.operators import encoding, snapshot, upsert
+from trendlens.operators.projection import column
 from trendlens.plans.facts import featured_sql
 from trendlens.plans.feed import Feed
 from trendlens.plans import training as training_plan
@@ -94,9 +95,10 @@ class Snapshot:
         """``entity, key, feature, value`` over both tables, 'unk' rows included."""
         ch = self.channels
         ca = self.categories_wide()
-        ch_long = ch.unpivot("channelTitle", [c for c in ch.columns if c != "channelTitle"],
+        ch_long = ch.unpivot("channelTitle",
+                             [column(c) for c in ch.columns if c != "channelTitle"],
                              "feature", "value")
-        ca_long = ca.unpivot("category", [c for c in ca.columns if c != "category"],
+        ca_long = ca.unpivot("category", [column(c) for c in ca.columns if c != "category"],
                              "feature", "value")
         return (ch_long.select(F.lit("channel").alias("entity"), F.col("channelTitle").alias("key"),
                                "feature", F.col("value").cast("double"))
