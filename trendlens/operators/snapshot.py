@@ -16,16 +16,19 @@ from trendlens.operators import encoding, imputation, rolling, scaling
 from trendlens.operators.cleaning import since, ts_literal
 
 
-def pad_entities(facts: DataFrame, latest_micros: int) -> DataFrame:
+def pad_entities(facts: DataFrame, latest_micros: int,
+                 keys_from: DataFrame | None = None) -> DataFrame:
     """All facts (``is_pad`` false) plus one zero row at the latest timestamp per distinct
-    channel (category 'unk') and per distinct category (channel 'unk')."""
+    channel (category 'unk') and per distinct category (channel 'unk'). Keys come from
+    ``keys_from`` (the whole history) when the facts given are only a recent part."""
+    keys = facts if keys_from is None else keys_from
     ts = ts_literal(latest_micros).alias("trending_ts")
     zeros = [F.lit(0).cast("bigint").alias(c) for c in ("likes", "comment_count", "view_count")]
     real = facts.select("channelTitle", "trending_ts", "category", "likes", "comment_count",
                         "view_count", F.lit(False).alias("is_pad"))
-    channel_pads = facts.select("channelTitle").distinct().select(
+    channel_pads = keys.select("channelTitle").distinct().select(
         "channelTitle", ts, F.lit(UNKNOWN).alias("category"), *zeros, F.lit(True).alias("is_pad"))
-    category_pads = facts.select("category").distinct().select(
+    category_pads = keys.select("category").distinct().select(
         F.lit(UNKNOWN).alias("channelTitle"), ts, "category", *zeros, F.lit(True).alias("is_pad"))
     return real.unionByName(channel_pads).unionByName(category_pads)
 

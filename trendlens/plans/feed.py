@@ -58,14 +58,31 @@ class Feed:
     def anchors(self) -> Anchors:
         return compute_anchors(self.joined)
 
+    @property
+    def recent_facts(self) -> DataFrame:
+        """Cleaned facts for jobs that look back at most the training or snapshot horizon:
+        the written copy when :meth:`persist_facts` ran, else the lazy full history (the
+        jobs apply their own cutoffs either way)."""
+        return self.__dict__.get("_recent", self.facts)
+
     def persist_facts(self, folder: str) -> "Feed":
-        """Compute the anchors, then write the cleaned facts once under ``folder`` and
-        serve every later read from that copy (one read of the raw feed for all jobs)."""
+        """Write the cleaned facts inside the longer of the training and snapshot horizons
+        once under ``folder``, and serve :attr:`recent_facts` from that copy.
+
+        The full history is still read (lazily, two columns) where only its distinct keys
+        are needed, so a long history costs one light aggregate instead of a full copy.
+        """
         import os
-        _ = self.anchors, self.dimension_rows
-        path = os.path.join(folder, "clean_facts")
-        self.facts.write.mode("overwrite").parquet(path)
-        self.__dict__["facts"] = self.spark.read.parquet(path)
+
+        from trendlens.operators.cleaning import since
+        anchors = self.anchors
+        _ = self.dimension_rows
+        starts = [s for s in (anchors.horizon_start(self.config),
+                              anchors.snapshot_start(self.config)) if s is not None]
+        recent = since(self.facts, min(starts)) if starts else self.facts
+        path = os.path.join(folder, "recent_facts")
+        recent.write.mode("overwrite").parquet(path)
+        self.__dict__["_recent"] = self.spark.read.parquet(path)
         return self
 
     def category_day_bound(self, days: int) -> int:

@@ -24,8 +24,8 @@ from trendlens.sources.tables import read_table
 
 class Snapshot:
     """One snapshot build. ``params`` are the bounds and vocabulary fitted by the training
-    set on the same input; when absent they are fitted here, and the cleaned facts are
-    then written once so both passes read that copy instead of the raw feed."""
+    set on the same input; when absent they are fitted here, and the cleaned facts of the
+    training horizon are then written once so both passes read that copy."""
 
     def __init__(self, spark: SparkSession, base: str, config: FeatureConfig = FeatureConfig(),
                  params: FittedParams | None = None, folder: str | None = None,
@@ -53,7 +53,10 @@ class Snapshot:
         return self.feed.anchors.clean_max
 
     def padded(self) -> DataFrame:
-        return snapshot.pad_entities(self.feed.facts, self.latest)
+        """Recent facts with the zero rows of every key in the whole history (the slice
+        only looks back ``snapshot_horizon_days``)."""
+        return snapshot.pad_entities(self.feed.recent_facts, self.latest,
+                                     keys_from=self.feed.facts)
 
     @cached_property
     def slice_rows(self) -> DataFrame:
@@ -141,8 +144,10 @@ class Snapshot:
 
 def padded_facts(spark: SparkSession, base: str,
                  config: FeatureConfig = FeatureConfig()) -> DataFrame:
-    """Cleaned facts plus a zero observation at the latest timestamp per key ever seen."""
-    return Snapshot(spark, base, config).padded()
+    """Cleaned facts, whole history, plus a zero observation at the latest timestamp per
+    key ever seen."""
+    feed = Feed(spark, base, config)
+    return snapshot.pad_entities(feed.facts, feed.anchors.clean_max)
 
 
 def latest_feature_slice(spark: SparkSession, base: str,

@@ -29,7 +29,7 @@ def temporal_split_frame(feed: Feed) -> DataFrame:
     both splits and labelled by time; non-finite features kept."""
     config = feed.config
     anchors = feed.anchors
-    horizon = cleaning.trailing_horizon(feed.facts, anchors, config)
+    horizon = cleaning.trailing_horizon(feed.recent_facts, anchors, config)
     featured = rolling.rolling_features(
         horizon, config, category_rows_bound=feed.category_day_bound(config.horizon_days))
     kept = cleaning.since(featured, anchors.train_start(config))
