@@ -17,18 +17,22 @@ from trendlens.operators.cleaning import since, ts_literal
 
 
 def pad_entities(facts: DataFrame, latest_micros: int,
-                 keys_from: DataFrame | None = None) -> DataFrame:
+                 channel_keys: DataFrame | None = None,
+                 category_keys: DataFrame | None = None) -> DataFrame:
     """All facts (``is_pad`` false) plus one zero row at the latest timestamp per distinct
-    channel (category 'unk') and per distinct category (channel 'unk'). Keys come from
-    ``keys_from`` (the whole history) when the facts given are only a recent part."""
-    keys = facts if keys_from is None else keys_from
+    channel (category 'unk') and per distinct category (channel 'unk'). The key tables,
+    when given, hold the keys of the whole history while ``facts`` may be a recent part."""
+    channels = (facts.select("channelTitle").distinct() if channel_keys is None
+                else channel_keys)
+    categories = (facts.select("category").distinct() if category_keys is None
+                  else category_keys)
     ts = ts_literal(latest_micros).alias("trending_ts")
     zeros = [F.lit(0).cast("bigint").alias(c) for c in ("likes", "comment_count", "view_count")]
     real = facts.select("channelTitle", "trending_ts", "category", "likes", "comment_count",
                         "view_count", F.lit(False).alias("is_pad"))
-    channel_pads = keys.select("channelTitle").distinct().select(
+    channel_pads = channels.select(
         "channelTitle", ts, F.lit(UNKNOWN).alias("category"), *zeros, F.lit(True).alias("is_pad"))
-    category_pads = keys.select("category").distinct().select(
+    category_pads = categories.select(
         F.lit(UNKNOWN).alias("channelTitle"), ts, "category", *zeros, F.lit(True).alias("is_pad"))
     return real.unionByName(channel_pads).unionByName(category_pads)
 

@@ -58,6 +58,18 @@ class Feed:
     def anchors(self) -> Anchors:
         return compute_anchors(self.joined)
 
+    def key_values(self, key: str) -> DataFrame:
+        """Distinct values of a fact key (``channelTitle`` or ``category``) over the whole
+        cleaned history. Deduplicating facts never changes which keys occur, so this reads
+        the joined rows directly: one grouped aggregate with partial combining, and no
+        shuffle of whole fact tuples."""
+        from pyspark.sql import functions as F
+
+        from trendlens.config import UNKNOWN
+        usable = self.joined.where(F.col("view_count").isNotNull()
+                                   & F.col("trending_ts").isNotNull())
+        return usable.select(F.coalesce(F.col(key), F.lit(UNKNOWN)).alias(key)).distinct()
+
     @property
     def recent_facts(self) -> DataFrame:
         """Cleaned facts for jobs that look back at most the training or snapshot horizon:

@@ -56,7 +56,8 @@ class Snapshot:
         """Recent facts with the zero rows of every key in the whole history (the slice
         only looks back ``snapshot_horizon_days``)."""
         return snapshot.pad_entities(self.feed.recent_facts, self.latest,
-                                     keys_from=self.feed.facts)
+                                     channel_keys=self.feed.key_values("channelTitle"),
+                                     category_keys=self.feed.key_values("category"))
 
     @cached_property
     def slice_rows(self) -> DataFrame:
@@ -147,7 +148,9 @@ def padded_facts(spark: SparkSession, base: str,
     """Cleaned facts, whole history, plus a zero observation at the latest timestamp per
     key ever seen."""
     feed = Feed(spark, base, config)
-    return snapshot.pad_entities(feed.facts, feed.anchors.clean_max)
+    return snapshot.pad_entities(feed.facts, feed.anchors.clean_max,
+                                 channel_keys=feed.key_values("channelTitle"),
+                                 category_keys=feed.key_values("category"))
 
 
 def latest_feature_slice(spark: SparkSession, base: str,
