@@ -93,7 +93,7 @@ class Feed:
                               anchors.snapshot_start(self.config)) if s is not None]
         recent = since(self.facts, min(starts)) if starts else self.facts
         path = os.path.join(folder, "recent_facts")
-        recent.write.mode("overwrite").parquet(path)
+        recent.write.mode("errorifexists").parquet(path)
         self.__dict__["_recent"] = self.spark.read.parquet(path)
         return self
 

@@ -42,7 +42,7 @@ def temporal_split_frame(feed: Feed) -> DataFrame:
 def persist_table(df: DataFrame, folder: str, name: str) -> DataFrame:
     """Write ``df`` as Parquet under ``folder`` and read it back, cutting its lineage."""
     path = os.path.join(folder, name)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -186,14 +186,14 @@ class TrainingData:
         sets = os.path.join(self.folder, "sets")
         baseline_sets = os.path.join(self.folder, "baseline_sets")
         (self.encoded().select("split", *self.written_columns())
-         .write.mode("overwrite").partitionBy("split").parquet(sets))
-        self.baseline_rows().write.mode("overwrite").partitionBy("split").parquet(baseline_sets)
+         .write.mode("errorifexists").partitionBy("split").parquet(sets))
+        self.baseline_rows().write.mode("errorifexists").partitionBy("split").parquet(baseline_sets)
         paths = {}
         for split in SPLITS:
             paths[split] = os.path.join(sets, f"split={split}")
             paths[f"{split}_baseline"] = os.path.join(baseline_sets, f"split={split}")
         paths["fitted_params"] = os.path.join(self.folder, "fitted_params")
-        self.params.to_frame(self.spark).write.mode("overwrite").parquet(paths["fitted_params"])
+        self.params.to_frame(self.spark).write.mode("errorifexists").parquet(paths["fitted_params"])
         self._written = paths
         return paths
 

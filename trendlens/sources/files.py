@@ -61,4 +61,4 @@ def read_category_document(spark: SparkSession, path: str) -> DataFrame:
 
 
 def csv_to_parquet(spark: SparkSession, csv_path: str, parquet_path: str) -> None:
-    read_feed_csv(spark, csv_path).write.mode("overwrite").parquet(parquet_path)
+    read_feed_csv(spark, csv_path).write.mode("errorifexists").parquet(parquet_path)

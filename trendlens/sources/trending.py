@@ -38,5 +38,5 @@ def load_trending(trending: DataFrame) -> DataFrame:
 def write_loaded_trending(loaded: DataFrame, typed_path: str, quarantine_path: str) -> None:
     """Usable rows to a typed table and the rest, with their reason, to a quarantine table;
     together they hold every input row once."""
-    loaded.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(typed_path)
-    loaded.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
+    loaded.where(F.col("reason").isNull()).drop("reason").write.mode("errorifexists").parquet(typed_path)
+    loaded.where(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(quarantine_path)
