@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlens.config import UNKNOWN, FeatureConfig
-from trendlens.functions.time import parse_utc_timestamp
+from trendlens.functions.time import minus_days, parse_utc_timestamp
 from trendlens.operators.joins import broadcast_if_small
 from trendlens.sources.validate import TRENDING_REQUIRED, require_columns
 
@@ -132,8 +132,8 @@ def anchors_frame(joined: DataFrame, config: FeatureConfig = FeatureConfig()) ->
         F.max("trending_ts").alias("joined_max"),
         F.max(F.when(F.col("view_count").isNotNull(), F.col("trending_ts"))).alias("clean_max"))
 
-    def back(col: str, days: int):
-        return F.col(col) - F.make_dt_interval(F.lit(days))
+    def back(col: str, days: int) -> Column:
+        return minus_days(F.col(col), days)
 
     return agg.select(
         "joined_max", "clean_max",
