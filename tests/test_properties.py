@@ -65,3 +65,20 @@ def test_snapshot_keys_are_unique_with_one_fallback(spark, base):
     for table, key in ((snap.channels, "channelTitle"), (snap.categories, "category")):
         assert table.count() == table.select(key).distinct().count()
         assert table.where(F.col(key) == "unk").count() == 1
+
+
+def test_several_window_lengths(spark, data_dir):
+    config = FeatureConfig(window_days=(3, 7))
+    base = os.path.join(data_dir, "sf0.001")
+    td = training.TrainingData(spark, base, config)
+    cols = td.encoded().columns
+    for n in (3, 7):
+        assert f"channel_trending_videos_last_{n}D" in cols
+        assert f"log_channel_avg_n_views_{n}D" in cols
+        assert f"category_avg_n_views_{n}D" in cols
+    assert set(td.params.bounds) == {"category_avg_n_views_3D", "category_avg_n_views_7D"}
+    tables = snapshot.current_entity_tables(spark, base, config)
+    assert [c for c in tables.columns if c.endswith("3D")] == [
+        "trending_videos_last_3D", "avg_n_views_3D", "avg_n_comments_3D", "view_like_ratio_3D"]
+    row = {r["key"]: r for r in tables.where("entity = 'channel'").collect()}["unk"]
+    assert row["trending_videos_last_3D"] <= row["trending_videos_last_7D"]

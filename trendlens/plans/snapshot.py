@@ -164,18 +164,19 @@ def current_entity_tables(spark: SparkSession, base: str,
     """Current channel and category features (transformed as in training), with their 'unk'
     rows, in one table without the entity prefix."""
     snap = Snapshot(spark, base, config)
-    n = config.longest_window
-    names = [f"trending_videos_last_{n}D", f"avg_n_views_{n}D", f"avg_n_comments_{n}D",
-             f"view_like_ratio_{n}D"]
+    names = [name for n in config.window_days
+             for name in (f"trending_videos_last_{n}D", f"avg_n_views_{n}D",
+                          f"avg_n_comments_{n}D", f"view_like_ratio_{n}D")]
     ch = snap.channels
     ca = snap.categories
     ch_cols = [c for c in ch.columns if c != "channelTitle"]
     ca_cols = [c for c in ca.columns if c not in ("category", "category_onehot")]
     return (ch.select(F.lit("channel").alias("entity"), F.col("channelTitle").alias("key"),
-                      *[F.col(c).alias(nm) for c, nm in zip(ch_cols, names)])
+                      *[F.col(c).alias(nm) for c, nm in zip(ch_cols, names, strict=True)])
             .unionByName(ca.select(F.lit("category").alias("entity"),
                                    F.col("category").alias("key"),
-                                   *[F.col(c).alias(nm) for c, nm in zip(ca_cols, names)])))
+                                   *[F.col(c).alias(nm)
+                                     for c, nm in zip(ca_cols, names, strict=True)])))
 
 
 def fallback_rows(spark: SparkSession, base: str,
