@@ -41,3 +41,17 @@ def ingest_once(spark: SparkSession, source: str, schema: StructType, dimension:
              .start(output))
     query.awaitTermination()
     return query
+
+
+def start_ingest(spark: SparkSession, source: str, schema: StructType, dimension: DataFrame,
+                 output: str, checkpoint: str, every: str = "1 minute",
+                 config: FeatureConfig = FeatureConfig()) -> StreamingQuery:
+    """Keep cleaning feed files as they arrive, one micro-batch ``every`` interval; returns
+    the running query (stop it with ``query.stop()``; a restart resumes from the
+    checkpoint)."""
+    feed = spark.readStream.schema(schema).parquet(source)
+    return (cleaned_fact_stream(feed, dimension, config).writeStream
+            .format("parquet").outputMode("append")
+            .option("checkpointLocation", checkpoint)
+            .trigger(processingTime=every)
+            .start(output))
