@@ -32,3 +32,36 @@ def test_continuous_ingest_processes_late_files_once(spark, data_dir):
     batch = feed.facts
     assert out.count() == batch.count()
     assert out.exceptAll(batch).count() == 0 and batch.exceptAll(out).count() == 0
+
+
+def test_continuous_scoring_answers_each_request_once(spark, data_dir):
+    from trendlens.config import FeatureConfig
+    from trendlens.operators.scoring import distinct_requests
+    from trendlens.plans.scoring import score_requests, serving_from_run
+    from trendlens.sources.tables import read_table
+    from trendlens.streaming.scoring import start_scoring
+
+    base = os.path.join(data_dir, "sf0.001")
+    serving = serving_from_run(spark, base, FeatureConfig(n_trials=2, tuning_rounds=5,
+                                                          final_rounds=5))
+    requests = read_table(spark, base, "score_requests")
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing, output = os.path.join(work, "landing"), os.path.join(work, "out")
+    cut = requests.agg(F.expr("percentile_approx(unix_micros(received_at), 0.5)")).first()[0]
+    early = F.unix_micros("received_at") <= cut
+    requests.where(early).write.parquet(os.path.join(landing, "a"))
+    query = start_scoring(spark, os.path.join(landing, "*"), requests.schema, serving, output,
+                          os.path.join(work, "checkpoint"), every="1 second")
+    try:
+        query.processAllAvailable()
+        requests.where(~early).write.parquet(os.path.join(landing, "b"))
+        requests.where(early).write.parquet(os.path.join(landing, "c"))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    streamed = spark.read.parquet(output)
+    batch = score_requests(distinct_requests(requests), serving)
+    assert streamed.count() == batch.count() == streamed.select("request_id").distinct().count()
+    diff = streamed.alias("s").join(batch.alias("b"), "request_id") \
+        .where(F.abs(F.col("s.prediction") - F.col("b.prediction")) > 1e-9)
+    assert diff.count() == 0
