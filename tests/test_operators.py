@@ -258,3 +258,30 @@ def test_indicator_names_with_dots_survive_projection_and_profile(spark):
 
     long = wide.unpivot([], [column(c) for c in wide.columns], "feature", "value")
     assert long.count() == 4
+
+
+def test_lookup_matches_exactly_and_can_refuse_unknown_keys(spark):
+    from trendlens.operators.scoring import UnknownKeyError, lookup_features
+
+    ch = spark.createDataFrame(
+        [("A", 1.0, 2.0, 3.0, 4.0), ("unk", 9.0, 9.0, 9.0, 9.0)],
+        "channelTitle string, channel_trending_videos_last_7D double, "
+        "log_channel_avg_n_views_7D double, log_channel_avg_n_comments_7D double, "
+        "log_channel_view_like_ratio_7D double")
+    ca = spark.createDataFrame(
+        [("Music", 1.0, 0.5, 2.0, 3.0, [1.0]), ("unk", 5.0, 5.0, 5.0, 5.0, [0.5])],
+        "category string, category_trending_videos_last_7D double, "
+        "category_avg_n_views_7D double, category_avg_n_comments_7D double, "
+        "category_view_like_ratio_7D double, category_onehot array<double>")
+    req = spark.createDataFrame([(1, "A", "Music"), (2, "a", "Music"), (3, "", None),
+                                 (4, "unk", "Music")], "request_id long, channel string, category string")
+    out = {r["request_id"]: r for r in lookup_features(req, ch, ca).collect()}
+    assert out[1]["channel_found"] and out[1]["channel_trending_videos_last_7D"] == 1.0
+    assert not out[2]["channel_found"] and out[2]["channel_trending_videos_last_7D"] == 9.0
+    assert not out[3]["channel_found"] and not out[3]["category_found"]
+    assert out[3]["category_onehot"] == [0.5]
+    assert out[4]["channel_found"]
+    with pytest.raises(UnknownKeyError):
+        lookup_features(req, ch, ca, on_missing="error")
+    ok = lookup_features(req.where("request_id IN (1, 4)"), ch, ca, on_missing="error")
+    assert ok.count() == 2
