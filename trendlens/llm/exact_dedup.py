@@ -56,9 +56,9 @@ def find_copies(documents: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     listed = saved(documents.select("doc_id", recipe(text).alias("recipe"),
                                     F.sha2(text, 256).alias("text_sha256")), "recipes")
-    groups = (listed.groupBy("recipe")
-              .agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-              .where("group_size > 1"))
+    groups = saved(listed.groupBy("recipe")
+                   .agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+                   .where("group_size > 1"), "copies")
     return listed.join(groups, "recipe", "left").select(
         "doc_id", F.coalesce("keep_id", "doc_id").alias("keep_id"),
         F.coalesce("group_size", F.lit(1).cast("long")).alias("group_size"),

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Rows that one window partition should hold.
-BUCKET_ROWS = 20_000
+BUCKET_ROWS = 2_000
 
 
 def hash_bucket(rows: int, *keys: str) -> Column:
