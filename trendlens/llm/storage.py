@@ -11,5 +11,5 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     """``df`` written once to a fresh shared folder and read back: later steps neither
     repeat the work nor depend on executors that may be lost."""
     path = new_run_folder(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
