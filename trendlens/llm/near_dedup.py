@@ -24,6 +24,11 @@ from trendlens.sources.tables import read_table
 #: KEYS * KEYS tables once in 2,700 pairs, those of 0.9 once in three million.
 KEYS, BAND = 12, 3
 
+#: Rounds in which entries compare their members with one leader, and tables in which two
+#: texts have to meet to be compared after that: at similarity 0.8 all but one pair in a
+#: thousand do.
+LEADERS, MEETINGS = 2, 4
+
 _random = np.random.default_rng(12)
 MASKS = _random.integers(0, 2**32, (2 * KEYS * BAND, 1), np.uint32)
 SCALES = _random.integers(0, 2**32, (2 * KEYS * BAND, 1), np.uint32) | np.uint32(1)
@@ -77,25 +82,29 @@ def sketch(documents: DataFrame, width: int) -> DataFrame:
 
 
 def table_members(sketches: DataFrame) -> DataFrame:
-    """Documents that meet others: key of the table's entry, doc_id and leader (the
-    smallest doc_id there).
+    """Documents that meet others: key of the table's entry, doc_id and n_shingles.
 
     Two texts meet only if they share a band key of each collection, so keys that no
     other text has are left out before the pairs are formed.
     """
-    bands = sketches.select("doc_id", F.posexplode("bands").alias("place", "band"))
+    bands = sketches.select("doc_id", "n_shingles", F.posexplode("bands").alias("place", "band"))
     shared = bands.groupBy("band").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias(
         "high")).where("low < high").select("band")
     mine = saved(bands.join(shared, "band"), "bands")
     left = F.collect_list(F.when(F.col("place") < KEYS, F.col("band")))
     right = F.collect_list(F.when(F.col("place") >= KEYS, F.col("band")))
-    keys = (mine.groupBy("doc_id").agg(left.alias("left"), right.alias("right"))
-            .select("doc_id", "right", F.explode("left").alias("one"))
-            .select("doc_id", F.explode(F.transform("right", lambda two: F.xxhash64("one", two)))
-                    .alias("key")))
-    leaders = keys.groupBy("key").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias(
-        "high")).where("leader < high").select("key", "leader")
-    return saved(keys.join(leaders, "key"), "members")
+    keys = (mine.groupBy("doc_id", "n_shingles").agg(left.alias("left"), right.alias("right"))
+            .select("doc_id", "n_shingles", "right", F.explode("left").alias("one"))
+            .select("doc_id", "n_shingles", F.explode(F.transform(
+                "right", lambda two: F.xxhash64("one", two))).alias("key")))
+    return saved(several(keys, "doc_id"), "members")
+
+
+def several(members: DataFrame, column: str) -> DataFrame:
+    """Members of those entries that hold more than one value of ``column``."""
+    mixed_keys = members.groupBy("key").agg(F.min(column).alias("low"), F.max(column).alias(
+        "high")).where("low < high").select("key")
+    return members.join(mixed_keys, "key")
 
 
 def similar(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -124,29 +133,45 @@ def alike(one: np.ndarray, two: np.ndarray, percent: int) -> bool:
     return 100 * both >= percent * (len(one) + len(two) - both)
 
 
+def unsettled(members: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """Members of the entries that hold several components, with their component."""
+    placed = members.withColumn("component", F.col("doc_id"))
+    if groups is not None:
+        placed = members.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
+            "key", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component"))
+    return saved(several(placed, "component"), "unsettled")
+
+
 def link_groups(documents: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
     """Components of similar documents among the members of all table entries.
 
-    Each member is compared with its entry's leader first. Where an entry still holds
-    several components, all pairs across them are compared; within a component there is
-    nothing left to find.
+    In each of LEADERS rounds, every entry that holds several components picks a leader,
+    and the members outside its component are compared with it. Then all pairs that are
+    still in different components are compared; within one there is nothing left to find.
+    Pairs of unlike size can't be similar, and similar ones meet in MEETINGS tables.
     """
     texts = saved(documents.select("doc_id", "text").join(
         members.select("doc_id").distinct(), "doc_id", "left_semi"), "texts")
-    first = saved(members.where("doc_id > leader").select(
-        F.col("doc_id").alias("a"), F.col("leader").alias("b")).distinct(), "pairs")
-    links = similar(first, texts, width, percent)
-    groups = saved(connected(links), "groups")
-    placed = members.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
-        "key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias(
-        "high")).where("low < high").select("key")
-    rest = saved(placed.join(split, "key"), "rest")
-    across = (rest.toDF("key", "a", "in_a").join(rest.toDF("key", "b", "in_b"), "key")
-              .where("a > b AND in_a <> in_b").select("a", "b").distinct()
-              .join(first, ["a", "b"], "left_anti"))
-    more = similar(across, texts, width, percent)
-    return connected(links.unionByName(more))
+    links, groups = None, None
+    for turn in range(LEADERS + 1):
+        rest = unsettled(members, groups)
+        if groups is not None and rest.isEmpty():
+            break
+        one = rest.toDF("key", "a", "size_a", "in_a") if turn == LEADERS else saved(
+            rest.groupBy("key").agg(F.min(F.struct(
+                F.xxhash64(F.lit(turn), "doc_id"), *rest.columns[1:])).alias("first"))
+            .select("key", F.col("first.doc_id").alias("a"), F.col("first.n_shingles").alias(
+                "size_a"), F.col("first.component").alias("in_a")), "leaders")
+        met = one.join(rest.toDF("key", "b", "size_b", "in_b"), "key").where(
+            (F.col("in_a") < F.col("in_b") if turn == LEADERS else F.col("in_a") != F.col("in_b"))
+            & (100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")))
+        pairs = met.groupBy("a", "b").count()
+        if turn == LEADERS:
+            pairs = pairs.where(F.col("count") >= MEETINGS)
+        found = similar(pairs.select("a", "b"), texts, width, percent)
+        links = found if links is None else links.unionByName(found)
+        groups = saved(connected(links), "groups")
+    return groups
 
 
 def find_near_copies(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
