@@ -3,6 +3,8 @@
 import os
 import time
 
+import pytest
+
 from trendlens.sources.categories import category_dimension
 from trendlens.sources.files import csv_to_parquet, read_category_document, read_feed_csv
 
@@ -38,3 +40,26 @@ def test_newest_category_document_wins(spark, tmp_path):
     docs = read_category_document(spark, str(folder))
     assert docs.count() == 2
     assert sorted(map(tuple, category_dimension(docs).collect())) == [(1, "New name"), (2, "Added")]
+
+
+def test_whole_numbers_may_have_a_zero_fraction(spark, tmp_path):
+    from trendlens.sources.trending import TRENDING_REQUIRED
+
+    names = list(TRENDING_REQUIRED)
+    values = ["100.0" if n in ("view_count", "likes", "comment_count", "categoryId") else "x"
+              for n in names]
+    path = tmp_path / "feed.csv"
+    path.write_text(",".join(names) + "\n" + ",".join(values) + "\n", encoding="utf-8")
+    assert read_feed_csv(spark, str(path)).first()["view_count"] == 100
+
+
+def test_damaged_version_log_is_an_error(spark, tmp_path):
+    from trendlens.sources import publish
+
+    root = str(tmp_path / "root")
+    assert publish.latest_version_path(spark, root, "a") is None
+    publish.publish_all({n: spark.range(2) for n in "abcdef"}, root)
+    assert len(list((tmp_path / "root" / "_versions").glob("part-*"))) == 1
+    (tmp_path / "root" / "_versions").joinpath("part-damaged.parquet").write_text("made up")
+    with pytest.raises(Exception):
+        publish.latest_version_path(spark, root, "a")

@@ -19,10 +19,6 @@ class FeatureConfig:
     a window end the day before the row's day (so features no longer contain the row's
     own views); ``count_padding=False`` keeps the snapshot's zero rows out of the counts;
     ``impute_with_train_stats=True`` fills validation NaN with training means.
-
-    ``reuse_finished_runs`` lets a model run take the trials and final model of an earlier
-    run whose training sets had exactly the same content and whose settings were the
-    same (the search is seeded, so it would repeat them).
     """
 
     window_days: tuple[int, ...] = (7,)
@@ -34,10 +30,8 @@ class FeatureConfig:
     final_rounds: int = 50
     tuning_seconds: float = 7200.0
     tuning_parallelism: int | None = None
-    max_vocabulary: int = 10_000
     max_broadcast_rows: int = 1_000_000
     seed: int = 42
-    reuse_finished_runs: bool = True
     include_current_day: bool = True
     count_padding: bool = True
     impute_with_train_stats: bool = False

@@ -27,12 +27,10 @@ def fit_vocabulary(df: DataFrame, column: str, max_size: int) -> list[str]:
     return vocab
 
 
-def vocabulary_from_levels(levels: list[str], column: str, max_size: int) -> list[str]:
+def vocabulary_from_levels(levels: list[str], column: str) -> list[str]:
     """Sorted vocabulary from distinct levels already gathered, with the same checks as
     :func:`fit_vocabulary`."""
     values = sorted(v for v in set(levels) if v is not None)
-    if len(values) > max_size:
-        raise VocabularyError(f"{column} has more than {max_size} distinct values")
     check_indicator_collisions(values, column)
     return values
 

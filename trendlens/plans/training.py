@@ -132,7 +132,7 @@ class TrainingData:
     @cached_property
     def vocabulary(self) -> list[str]:
         levels = self._stats_and_levels[1]
-        return encoding.vocabulary_from_levels(levels, "category", self.config.max_vocabulary)
+        return encoding.vocabulary_from_levels(levels, "category")
 
     @cached_property
     def params(self) -> FittedParams:

@@ -51,13 +51,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or root
 
 
-def shared_root(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir`` itself (Spark checkpoints go to a
-    per-application subfolder of it), for outputs later applications may reuse."""
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    return configured or checkpoint_root(spark)
-
-
 def new_run_folder(spark: SparkSession, label: str) -> str:
     """A fresh folder for one run's written tables, under the shared checkpoint folder."""
     root = checkpoint_root(spark)

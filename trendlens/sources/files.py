@@ -40,7 +40,8 @@ def read_feed_csv(spark: SparkSession, path: str,
                   null_tokens: tuple[str, ...] = DEFAULT_NULL_TOKENS) -> DataFrame:
     """The feed CSV with a header: quoted fields may hold line breaks and doubled quotes.
     Columns are selected by name (not position); listed null tokens become null; the
-    declared columns get their types, and unparsable numbers become null."""
+    declared columns get their types; whole numbers may be written like 100.0, and
+    unparsable numbers become null."""
     raw = (spark.read.option("header", True).option("multiLine", True)
            .option("escape", '"').option("inferSchema", False).csv(path))
     require_columns(raw, TRENDING_REQUIRED, path)
@@ -48,7 +49,10 @@ def read_feed_csv(spark: SparkSession, path: str,
     cols = []
     for c in raw.columns:
         value = F.when(F.col(c).isin(tokens), F.lit(None)).otherwise(F.col(c))
-        cols.append(value.try_cast(FEED_TYPES.get(c, "string")).alias(c))
+        kind = FEED_TYPES.get(c, "string")
+        if kind in ("bigint", "long", "int"):
+            value = F.regexp_replace(value, "\\.0*$", "")
+        cols.append(value.try_cast(kind).alias(c))
     return raw.select(*cols)
 
 

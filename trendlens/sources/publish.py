@@ -14,6 +14,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendlens.session import path_exists
+
 _LOG = "_versions"
 
 
@@ -33,17 +35,16 @@ def publish_all(tables: dict[str, DataFrame], root: str) -> dict[str, str]:
     spark = next(iter(tables.values())).sparkSession
     entries = spark.createDataFrame([(name, path, micros) for name, path in paths.items()],
                                     "table string, path string, published_micros long")
-    entries.write.mode("append").parquet(os.path.join(root, _LOG))
+    entries.coalesce(1).write.mode("append").parquet(os.path.join(root, _LOG))
     return paths
 
 
 def latest_version_path(spark: SparkSession, root: str, name: str) -> str | None:
     log_path = os.path.join(root, _LOG)
-    try:
-        log = spark.read.parquet(log_path)
-    except Exception:
+    if not path_exists(spark, log_path):
         return None
-    row = (log.where(F.col("table") == name)
+    row = (spark.read.parquet(log_path)
+           .where(F.col("table") == name)
            .agg(F.max_by("path", "published_micros").alias("path")).first())
     return row["path"] if row else None
 
