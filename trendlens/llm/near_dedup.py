@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlens.llm.components import connected
@@ -24,11 +24,6 @@ from trendlens.sources.tables import read_table
 #: KEYS * KEYS tables once in 2,700 pairs, those of 0.9 once in three million.
 KEYS, BAND = 12, 3
 
-#: Rounds in which entries compare their members with one leader, and tables in which two
-#: texts have to meet to be compared after that: at similarity 0.8 all but one pair in a
-#: thousand do.
-LEADERS, MEETINGS = 2, 4
-
 _random = np.random.default_rng(12)
 MASKS = _random.integers(0, 2**32, (2 * KEYS * BAND, 1), np.uint32)
 SCALES = _random.integers(0, 2**32, (2 * KEYS * BAND, 1), np.uint32) | np.uint32(1)
@@ -101,29 +96,40 @@ def table_members(sketches: DataFrame) -> DataFrame:
 
 
 def several(members: DataFrame, column: str) -> DataFrame:
-    """Members of those entries that hold more than one value of ``column``."""
-    mixed_keys = members.groupBy("key").agg(F.min(column).alias("low"), F.max(column).alias(
-        "high")).where("low < high").select("key")
+    """Members of those entries that hold more than one value of ``column``, with the
+    number of members (``met``)."""
+    mixed_keys = members.groupBy("key").agg(
+        F.min(column).alias("low"), F.max(column).alias("high"), F.count("*").alias("met")
+    ).where("low < high").select("key", "met")
     return members.join(mixed_keys, "key")
 
 
+def with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs a, b with both texts."""
+    for side in "ab":
+        pairs = pairs.join(texts.toDF(side, f"text_{side}"), side)
+    return pairs
+
+
+def paired_sets(batches: Iterator[pd.DataFrame], width: int) -> Iterator[tuple]:
+    """Some pairs at a time, with the shingle sets of their texts by id."""
+    for batch in batches:
+        for i in range(0, len(batch), 256):
+            part = batch.iloc[i:i + 256]
+            unique = {**dict(zip(part["a"], part["text_a"])), **dict(zip(part["b"], part["text_b"]))}
+            yield part, dict(zip(unique, shingle_sets(as_bytes(unique.values()), width)))
+
+
 def similar(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Pairs a, b whose shingle sets share ``percent`` of their union or more."""
 
     def confirm(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for i in range(0, len(batch), 256):
-                part = batch.iloc[i:i + 256]
-                unique = {**dict(zip(part["a"], part["text_a"])), **dict(zip(part["b"], part["text_b"]))}
-                sets = dict(zip(unique, shingle_sets(as_bytes(unique.values()), width)))
-                yield part.loc[[alike(sets[a], sets[b], percent)
-                                for a, b in zip(part["a"], part["b"])], ["a", "b"]]
+        for part, sets in paired_sets(batches, width):
+            yield part.loc[[alike(sets[a], sets[b], percent)
+                            for a, b in zip(part["a"], part["b"])], ["a", "b"]]
 
     kind = texts.schema["doc_id"].dataType.simpleString()
-    one = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
-    two = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
-    return saved(pairs.join(one, "a").join(two, "b").mapInPandas(confirm, f"a {kind}, b {kind}"),
-                 "similar")
+    return saved(with_texts(pairs, texts).mapInPandas(confirm, f"a {kind}, b {kind}"), "similar")
 
 
 def alike(one: np.ndarray, two: np.ndarray, percent: int) -> bool:
@@ -133,45 +139,110 @@ def alike(one: np.ndarray, two: np.ndarray, percent: int) -> bool:
     return 100 * both >= percent * (len(one) + len(two) - both)
 
 
-def unsettled(members: DataFrame, groups: DataFrame | None) -> DataFrame:
-    """Members of the entries that hold several components, with their component."""
-    placed = members.withColumn("component", F.col("doc_id"))
-    if groups is not None:
-        placed = members.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
-            "key", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component"))
-    return saved(several(placed, "component"), "unsettled")
+def like_sizes(percent: int) -> Column:
+    """Whether sets of size_a and size_b can be similar."""
+    return 100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")
+
+
+def deviations(around: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """How the set of each text b differs from that of its hub a.
+
+    Adds linked (whether the two are similar), n (shingles that only one of them has), those
+    shingles, and how many of them, in any order that is the same for all texts of the hub,
+    hold one that a similar text shares: ``seek`` for a text that is not linked with the
+    hub, ``show`` for any text that such a one may be similar to.
+
+    With d shingles only in x or y, x and y are similar if (100 + p) d <= (100 - p)(|x| + |y|),
+    and d is n(x) + n(y) less twice the shingles that both deviations share. Not being linked
+    bounds n(x) from below, so a least number of shared ones follows from each side alone.
+    """
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part, sets in paired_sets(batches, width):
+            rows = []
+            for a, b in zip(part["a"], part["b"]):
+                hub, own = sets[a], sets[b]
+                apart = np.setxor1d(hub, own, assume_unique=True)
+                n, linked = len(apart), alike(hub, own, percent)
+                least = [max(1, -(((100 - percent) * (len(own) + size) - (100 + percent) * n)
+                                  // (2 * (100 + percent)))) for size in (len(hub), -len(hub))]
+                rows.append((len(own), linked, n, apart.view(np.int64),
+                             0 if linked else n - least[0] + 1, n - least[1] + 1))
+            out = pd.DataFrame(rows, columns=["size", "linked", "n", "apart", "seek", "show"])
+            for name in ("component", "b", "a"):
+                out.insert(0, name, part[name].to_numpy())
+            yield out
+
+    kind = texts.schema["doc_id"].dataType.simpleString()
+    return saved(with_texts(around, texts).mapInPandas(
+        compare, f"a {kind}, b {kind}, component {kind}, size long, linked boolean, n long, "
+                 "apart array<long>, seek long, show long"), "deviations")
+
+
+def deviating_alike(apart: DataFrame, percent: int) -> DataFrame:
+    """Pairs of texts in different components that deviate from their hub in a same way.
+
+    Shingles in which few texts deviate come first, so those in which many do, because the
+    hub itself is odd there, seldom bring two texts together. At the first shingle that two
+    texts share, what is left of both lists bounds how many they can share.
+    """
+    each = apart.select("a", "b", "linked", F.explode("apart").alias("shingle"))
+    common = each.groupBy("a", "shingle").agg(
+        F.count("*").alias("held"), F.min("linked").alias("linked")).where("held > 1 AND NOT linked")
+    ordered = saved(
+        each.drop("linked").join(common.drop("linked"), ["a", "shingle"]).groupBy("a", "b").agg(
+            F.sort_array(F.collect_list(F.struct("held", "shingle"))).alias("common"))
+        .join(apart.drop("apart"), ["a", "b"]), "ordered")
+
+    def first(quota: str, side: str) -> DataFrame:
+        rare = F.col("n") - F.size("common")
+        listed = F.slice("common", F.lit(1), F.greatest(F.lit(0), F.col(quota) - rare).cast("int"))
+        return ordered.select(
+            F.col("a").alias("hub"), F.col("b").alias(side), F.col("component").alias(f"in_{side}"),
+            F.col("size").alias(f"size_{side}"), F.col("n").alias(f"n_{side}"),
+            F.posexplode(listed["shingle"]).alias("place", "shingle"),
+            F.size("common").alias("common")).withColumn(
+            f"left_{side}", F.col("common") - F.col("place")).drop("common", "place")
+
+    together = F.col("n_a") + F.col("n_b") - 2 * F.least("left_a", "left_b")
+    return first("seek", "a").join(first("show", "b"), ["hub", "shingle"]).where(
+        (F.col("in_a") != F.col("in_b")) & like_sizes(percent)
+        & ((100 + percent) * together <= (100 - percent) * (F.col("size_a") + F.col("size_b")))).select(
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def link_groups(documents: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
     """Components of similar documents among the members of all table entries.
 
-    In each of LEADERS rounds, every entry that holds several components picks a leader,
-    and the members outside its component are compared with it. Then all pairs that are
-    still in different components are compared; within one there is nothing left to find.
-    Pairs of unlike size can't be similar, and similar ones meet in MEETINGS tables.
+    Every entry compares its members with one leader, the text that meets most others.
+    Where members other than the leader are still in different components, all of them are
+    compared with one hub, the leading text of the largest component there. Two texts of
+    which one is not similar to the hub can only be similar if they deviate from the hub in
+    a same way, so only such pairs are compared: no entry forms all pairs of its members.
     """
     texts = saved(documents.select("doc_id", "text").join(
         members.select("doc_id").distinct(), "doc_id", "left_semi"), "texts")
-    links, groups = None, None
-    for turn in range(LEADERS + 1):
-        rest = unsettled(members, groups)
-        if groups is not None and rest.isEmpty():
-            break
-        one = rest.toDF("key", "a", "size_a", "in_a") if turn == LEADERS else saved(
-            rest.groupBy("key").agg(F.min(F.struct(
-                F.xxhash64(F.lit(turn), "doc_id"), *rest.columns[1:])).alias("first"))
-            .select("key", F.col("first.doc_id").alias("a"), F.col("first.n_shingles").alias(
-                "size_a"), F.col("first.component").alias("in_a")), "leaders")
-        met = one.join(rest.toDF("key", "b", "size_b", "in_b"), "key").where(
-            (F.col("in_a") < F.col("in_b") if turn == LEADERS else F.col("in_a") != F.col("in_b"))
-            & (100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")))
-        pairs = met.groupBy("a", "b").count()
-        if turn == LEADERS:
-            pairs = pairs.where(F.col("count") >= MEETINGS)
-        found = similar(pairs.select("a", "b"), texts, width, percent)
-        links = found if links is None else links.unionByName(found)
-        groups = saved(connected(links), "groups")
-    return groups
+    ranks = members.groupBy("doc_id").agg(F.sum("met").alias("rank"))
+    ranked = saved(members.drop("met").join(ranks, "doc_id"), "ranked")
+    leaders = ranked.groupBy("key").agg(F.max(F.struct("rank", "doc_id", "n_shingles")).alias("top"))
+    led = saved(ranked.join(leaders, "key").where("doc_id <> top.doc_id").select(
+        "key", "doc_id", "rank", F.col("top.doc_id").alias("a"), F.col("doc_id").alias("b"),
+        F.col("top.n_shingles").alias("size_a"), F.col("n_shingles").alias("size_b")), "led")
+    links = similar(led.where(like_sizes(percent)).select("a", "b").distinct(), texts, width, percent)
+    groups = saved(connected(links), "groups")
+
+    placed = led.select("key", "doc_id", "rank").join(
+        groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn(
+        "component", F.coalesce("component", "doc_id"))
+    tops = placed.groupBy("component").agg(F.max(F.struct("rank", "doc_id")).alias("top"))
+    rest = saved(several(placed, "component").join(tops, "component"), "rest")
+    hubs = rest.groupBy("key").agg(F.max("top")["doc_id"].alias("a"))
+    around = rest.join(hubs, "key").where("a <> doc_id").select(
+        "a", F.col("doc_id").alias("b"), "component").distinct()
+    apart = deviations(around, texts, width, percent)
+    found = similar(deviating_alike(apart, percent), texts, width, percent)
+    return saved(connected(links.unionByName(found).unionByName(
+        apart.where("linked").select("a", "b"))), "groups")
 
 
 def find_near_copies(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
