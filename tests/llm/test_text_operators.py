@@ -83,22 +83,54 @@ def test_mixture_meets_targets(documents, texts, none):
     assert words == sum(taken.values())
 
 
-def test_near_copies_are_components_of_similar_sets(documents, texts, none):
+def similar_components(texts):
+    """Sets of word pairs, and the smallest document that each is linked with."""
     sets = {}
     for i, t in texts.items():
         w = re.findall("[^\x20\x09-\x0d]+", (t or "").translate(LOWER))
         sets[i] = set(zip(w, w[1:])) if len(w) > 1 else {(x,) for x in w}
     top = {i: i for i in sets}
-    for _ in sets:
-        for i, a in sets.items():
-            for j, b in sets.items():
-                if a and b and 100 * len(a & b) >= 80 * len(a | b):
-                    top[i] = min(top[i], top[j])
+    links = [(i, j) for i, a in sets.items() for j, b in sets.items()
+             if a and b and 100 * len(a & b) >= 80 * len(a | b)]
+    before = None
+    while before != top:
+        before = dict(top)
+        for i, j in links:
+            top[i] = min(top[i], top[j])
+    return sets, top
+
+
+def test_near_copies_are_components_of_similar_sets(documents, texts, none):
+    sets, top = similar_components(texts)
     for i, r in by_id(near_dedup.find_near_copies(documents, width=2)).items():
         assert (r.n_shingles, r.component_id, r.kept) == (len(sets[i]), top[i], top[i] == i)
     assert near_dedup.find_near_copies(none).count() == 0
 
 
+def test_near_copies_that_only_link_through_others(spark):
+    """Made-up variants of one text: many are too far from the original, some of which are
+    close to one another."""
+    draw = random.Random(8)
+    words = [f"w{i}" for i in range(40)]
+
+    def edited(text, times):
+        text = list(text)
+        for _ in range(times):
+            text[draw.randrange(len(text))] = draw.choice(words)
+        return text
+
+    original = draw.choices(words, k=150)
+    variants = [edited(original, draw.randint(1, 25)) for _ in range(150)]
+    variants += [edited(draw.choice(variants), draw.randint(1, 8)) for _ in range(100)]
+    draw.shuffle(variants)
+    texts = {i: " ".join(v) for i, v in enumerate(variants)}
+    _, top = similar_components(texts)
+    assert 10 < len(set(top.values())) < 200
+    found = near_dedup.find_near_copies(
+        spark.createDataFrame(list(texts.items()), "doc_id long, text string"), width=2)
+    assert {i: r.component_id for i, r in by_id(found).items()} == top
+
+
 def test_suffix_order():
     draw = random.Random(2)
     data = bytes(draw.choices(b"ab\x00\xff", k=2000)) + b"z" * 500 + b"xy" * 200
