@@ -24,6 +24,9 @@ from trendlens.sources.tables import read_table
 #: KEYS * KEYS tables once in 2,700 pairs, those of 0.9 once in three million.
 KEYS, BAND = 12, 3
 
+#: Parts into which the texts around one hub are split to find it.
+SHARES = 32
+
 _random = np.random.default_rng(12)
 MASKS = _random.integers(0, 2**32, (2 * KEYS * BAND, 1), np.uint32)
 SCALES = _random.integers(0, 2**32, (2 * KEYS * BAND, 1), np.uint32) | np.uint32(1)
@@ -216,7 +219,7 @@ def link_groups(documents: DataFrame, members: DataFrame, width: int, percent: i
 
     Every entry compares its members with one leader, the text that meets most others.
     Where members other than the leader are still in different components, all of them are
-    compared with one hub, the leading text of the largest component there. Two texts of
+    compared with one hub, the leading text of one of their components. Two texts of
     which one is not similar to the hub can only be similar if they deviate from the hub in
     a same way, so only such pairs are compared: no entry forms all pairs of its members.
     """
@@ -234,11 +237,15 @@ def link_groups(documents: DataFrame, members: DataFrame, width: int, percent: i
     placed = led.select("key", "doc_id", "rank").join(
         groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn(
         "component", F.coalesce("component", "doc_id"))
-    tops = placed.groupBy("component").agg(F.max(F.struct("rank", "doc_id")).alias("top"))
-    rest = saved(several(placed, "component").join(tops, "component"), "rest")
-    hubs = rest.groupBy("key").agg(F.max("top")["doc_id"].alias("a"))
-    around = rest.join(hubs, "key").where("a <> doc_id").select(
-        "a", F.col("doc_id").alias("b"), "component").distinct()
+    rest = saved(several(placed, "component"), "rest")
+    homes = rest.groupBy("key").agg(F.max(F.struct("rank", "component"))["component"].alias("home"))
+    around = saved(rest.join(homes, "key").select("home", "doc_id", "component").distinct(), "around")
+    hubs = placed.groupBy(F.col("component").alias("home")).agg(
+        F.max(F.struct("rank", "doc_id"))["doc_id"].alias("a")).join(
+        around.select("home").distinct(), "home")
+    around = around.withColumn("share", F.pmod(F.hash("doc_id"), F.lit(SHARES))).join(
+        hubs.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1)))),
+        ["home", "share"]).where("a <> doc_id").select("a", F.col("doc_id").alias("b"), "component")
     apart = deviations(around, texts, width, percent)
     found = similar(deviating_alike(apart, percent), texts, width, percent)
     return saved(connected(links.unionByName(found).unionByName(
