@@ -19,8 +19,9 @@ from trendlens.sources.tables import read_table
 
 #: Vectors that the graph and the classifier are fitted on at most.
 SAMPLE = 6000
-#: Rows of the table for each part, and the largest number of parts.
-PART_ROWS, MOST_PARTS = 2000, 64
+#: Parts of a table of any size; a part with many rows is compared in blocks. Only tables
+#: with fewer than PART_ROWS rows for each part have fewer parts.
+PARTS, PART_ROWS = 16, 100
 GRAPH_NEIGHBOURS = 10
 RECALL = 0.97
 #: Queries and candidates that one task compares at a time.
@@ -171,7 +172,7 @@ def find_nearest(embeddings: DataFrame, every: int = 20, k: int = 20) -> DataFra
     rows = usable_vectors(embeddings.where("vec_id IS NOT NULL"))
     kind = embeddings.schema["vec_id"].dataType.simpleString()
     total = rows.count()
-    parts = int(np.clip(total // PART_ROWS, 1, MOST_PARTS))
+    parts = int(np.clip(total // PART_ROWS, 1, PARTS))
     router, visits = None, 1
     if parts > 1:
         sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).collect()
