@@ -41,6 +41,8 @@ def test_imputation_fails_without_finite_training_values(spark):
     stats = imputation.collect_stats(imputation.finite_stats(df, ["x"], "split"), "split")
     with pytest.raises(imputation.NoFiniteValuesError, match="x"):
         imputation.fit_imputation(stats, ["x"], ("train", "validation"))
+    fit = imputation.fit_imputation(stats, ["x"], ("train", "validation"), need_basis=False)
+    assert imputation.fill_nan(df, fit).count() == df.count()
 
 
 def test_minmax_constant_column_scales_to_zero_unclipped(spark):

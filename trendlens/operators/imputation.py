@@ -82,11 +82,16 @@ def collect_stats(stats: DataFrame, group: str | None = "split") -> dict:
 
 
 def collect_stats_rows(rows: list, group: str | None = "split") -> dict:
-    """:func:`collect_stats` over rows already collected."""
+    """:func:`collect_stats` over rows already collected.
+
+    Means are rounded to 12 digits: their last bits depend on the order in which tasks
+    finish, and models fitted on imputed rows should not.
+    """
     out = {}
     for r in rows:
         key = (r[group] if group else None, r["column"])
-        out[key] = ColumnStats(r["n_finite"], r["finite_mean"], r["finite_min"], r["finite_max"],
+        mean = None if r["finite_mean"] is None else float(f"{r['finite_mean']:.12g}")
+        out[key] = ColumnStats(r["n_finite"], mean, r["finite_min"], r["finite_max"],
                                r["n_pos_inf"], r["n_neg_inf"], r["n_nan"])
     return out
 
@@ -107,14 +112,17 @@ class ImputationFit:
 
 
 def fit_imputation(stats: dict, columns: list[str], groups: list[str] | tuple[str, ...],
-                   basis: str | None = "train", group: str | None = "split") -> ImputationFit:
+                   basis: str | None = "train", group: str | None = "split",
+                   need_basis: bool = True) -> ImputationFit:
     """Fit the rules above from collected statistics. ``basis`` names the group whose
-    finite mean replaces infinities (None when there are no groups)."""
+    finite mean replaces infinities (None when there are no groups). A column without such
+    a mean is an error unless ``need_basis`` is false, which is enough for
+    :func:`fill_nan`."""
     missing = [c for c in columns
                if (basis, c) not in stats or stats[(basis, c)].n_finite == 0]
-    if missing:
+    if missing and need_basis:
         raise NoFiniteValuesError("no finite basis values in: " + ", ".join(missing))
-    ref = {c: stats[(basis, c)].finite_mean for c in columns}
+    ref = {c: stats[(basis, c)].finite_mean for c in columns if c not in missing}
     nan_fill = {}
     for g in groups:
         for c in columns:

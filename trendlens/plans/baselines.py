@@ -13,7 +13,7 @@ from trendlens.plans.training import TrainingData
 
 
 def _splits(spark: SparkSession, base: str, config: FeatureConfig):
-    rows = TrainingData(spark, base, config).baseline_rows()
+    rows = training.baseline_rows(spark, base, config)
     return rows.where(F.col("split") == "train"), rows.where(F.col("split") == "validation")
 
 

@@ -32,7 +32,13 @@ def temporal_split_frame(feed: Feed) -> DataFrame:
     horizon = cleaning.trailing_horizon(feed.recent_facts, anchors, config)
     featured = rolling.rolling_features(
         horizon, config, category_rows_bound=feed.category_day_bound(config.horizon_days))
-    kept = cleaning.since(featured, anchors.train_start(config))
+    return labelled_splits(feed, featured)
+
+
+def labelled_splits(feed: Feed, rows: DataFrame) -> DataFrame:
+    """Rows of both splits, labelled by time."""
+    config, anchors = feed.config, feed.anchors
+    kept = cleaning.since(rows, anchors.train_start(config))
     start = anchors.validation_start(config)
     label = (F.when(F.col("trending_ts") >= cleaning.ts_literal(start), F.lit("validation"))
              .otherwise(F.lit("train"))) if start is not None else F.lit("train")
@@ -123,11 +129,15 @@ class TrainingData:
 
     @cached_property
     def imputation_fit(self) -> imputation.ImputationFit:
+        return self._fit()
+
+    def _fit(self, need_basis: bool = True) -> imputation.ImputationFit:
         stats = self.stats
         if self.config.impute_with_train_stats:
             stats = {**stats, **{("validation", c): stats[("train", c)]
                                  for c in self.config.ratio_features() if ("train", c) in stats}}
-        return imputation.fit_imputation(stats, self.config.ratio_features(), SPLITS)
+        return imputation.fit_imputation(stats, self.config.ratio_features(), SPLITS,
+                                         need_basis=need_basis)
 
     @cached_property
     def vocabulary(self) -> list[str]:
@@ -143,7 +153,7 @@ class TrainingData:
     # Stages --------------------------------------------------------------------------
 
     def nan_filled(self) -> DataFrame:
-        return imputation.fill_nan(self.split_rows, self.imputation_fit)
+        return imputation.fill_nan(self.split_rows, self._fit(need_basis=False))
 
     def imputed(self) -> DataFrame:
         return imputation.replace_non_finite(self.split_rows, self.imputation_fit)
@@ -165,7 +175,22 @@ class TrainingData:
                              onehot.alias("category_onehot"))
 
     def baseline_rows(self) -> DataFrame:
-        return self.logged().select("split", "channelTitle", "category", "log_view_count")
+        """The label with its keys. No feature is needed, so unless the featured rows are
+        written already, they come straight from the facts."""
+        if "split_rows" in self.__dict__:
+            rows = self.split_rows
+        else:
+            rows = labelled_splits(self.feed, cleaning.trailing_horizon(
+                self.feed.recent_facts, self.feed.anchors, self.config))
+        return scaling.log_scale(rows, ["view_count"]).select(
+            "split", "channelTitle", "category", "log_view_count")
+
+    @cached_property
+    def baseline_sets(self) -> str:
+        """Common folder of the baseline sets, one for each split, written on first use."""
+        path = os.path.join(self.folder, "baseline_sets")
+        self.baseline_rows().write.mode("errorifexists").partitionBy("split").parquet(path)
+        return path
 
     # Writing -------------------------------------------------------------------------
 
@@ -184,10 +209,9 @@ class TrainingData:
         """Write train and validation sets (written columns only), the baseline sets and the
         fitted parameters; returns their paths."""
         sets = os.path.join(self.folder, "sets")
-        baseline_sets = os.path.join(self.folder, "baseline_sets")
         (self.encoded().select("split", *self.written_columns())
          .write.mode("errorifexists").partitionBy("split").parquet(sets))
-        self.baseline_rows().write.mode("errorifexists").partitionBy("split").parquet(baseline_sets)
+        baseline_sets = self.baseline_sets
         paths = {}
         for split in SPLITS:
             paths[split] = os.path.join(sets, f"split={split}")
@@ -287,8 +311,9 @@ def onehot_rows(spark: SparkSession, base: str,
 
 def fitted_params_table(spark: SparkSession, base: str,
                         config: FeatureConfig = FeatureConfig()) -> DataFrame:
-    """Min-max bounds and vocabulary as stored for the snapshot and scoring jobs."""
-    return TrainingData(spark, base, config).params.to_frame(spark)
+    """Write the training sets with their min-max bounds and vocabulary, and read back the
+    latter as the snapshot and scoring jobs do."""
+    return spark.read.parquet(TrainingData(spark, base, config).written_paths()["fitted_params"])
 
 
 def training_set(spark: SparkSession, base: str,
@@ -302,8 +327,10 @@ def training_set(spark: SparkSession, base: str,
 
 def baseline_rows(spark: SparkSession, base: str,
                   config: FeatureConfig = FeatureConfig()) -> DataFrame:
-    """Imputed, log-scaled rows projected to split, channel, category and label."""
-    return TrainingData(spark, base, config).baseline_rows()
+    """Write split, channel, category and label of both splits as two tables, and read
+    them back."""
+    return spark.read.parquet(TrainingData(spark, base, config).baseline_sets).select(
+        "split", "channelTitle", "category", "log_view_count")
 
 
 def stacked_splits(spark: SparkSession, base: str,
