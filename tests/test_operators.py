@@ -287,3 +287,14 @@ def test_lookup_matches_exactly_and_can_refuse_unknown_keys(spark):
         lookup_features(req, ch, ca, on_missing="error")
     ok = lookup_features(req.where("request_id IN (1, 4)"), ch, ca, on_missing="error")
     assert ok.count() == 2
+
+
+def test_missing_model_inputs_are_errors_but_missing_indicators_are_zero(spark):
+    from trendlens.operators.scoring import feature_array
+
+    looked_up = spark.sql("SELECT timestamp'2021-05-03' AS requested_at, array(1.0D) AS category_onehot")
+    features = ["year", "category_music", "category_unseen"]
+    row = looked_up.select(feature_array(looked_up, features, ["music"]).alias("x")).first()
+    assert row["x"][0] == 2021.0 and row["x"][2] == 0.0
+    with pytest.raises(ValueError, match="channel_trending_videos_last_7D"):
+        feature_array(looked_up, ["channel_trending_videos_last_7D"], ["music"])
