@@ -32,9 +32,3 @@ def minmax_expr(col: Column, lo: float, hi: float) -> Column:
     if hi == lo:
         return x - F.lit(lo)
     return (x - F.lit(lo)) / F.lit(hi - lo)
-
-
-def minmax_bounds(df: DataFrame, column: str) -> tuple[float, float]:
-    """Minimum and maximum of one column (one small aggregate)."""
-    row = df.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
-    return row["lo"], row["hi"]
