@@ -200,6 +200,19 @@ def test_packing_keeps_every_id_once(documents, texts, none):
     assert packing.pack(none, path).count() == 0
 
 
+def test_special_tokens_and_long_white_space_have_the_tokenizers_ids():
+    import os
+
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encode, tokenizer = packing.load_encoder(path), Tokenizer.from_file(path)
+    assert encode("<|endoftext|>") == [50256]
+    # Made-up texts with a special token inside and with a million white-space characters.
+    for text in ("one  <|endoftext|> two<|endoftext|>", " " * 1_000_000, "a" + "\n" * 1_000_000 + "b"):
+        assert encode(text) == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_chat_round_trip(spark):
     # Made-up turns, with the template's own marks inside the texts.
     turns = [(1, 0, "user", "<|end|> <\\|text|><"), (1, 1, "assistant", "|<|turn|>\n"),

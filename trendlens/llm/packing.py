@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -33,10 +34,19 @@ END_ID = 0
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 
-def load_encoder(path: str):
-    """The byte-level BPE tokenizer of a ``tokenizers`` JSON file, run by tiktoken, which
-    gives the same ids several times faster."""
+#: White space that tiktoken may run out of stack on.
+LONG_SPACE = 100_000
+SPACES = re.compile(rf"(?<!\s)\s{{{LONG_SPACE},}}")
+
+
+def load_encoder(path: str) -> Callable[[str], list[int]]:
+    """Token ids of a text by the byte-level BPE tokenizer of a ``tokenizers`` JSON file.
+
+    tiktoken gives the same ids several times faster, except where a text holds a special
+    token or very long white space; such texts go to ``tokenizers`` itself.
+    """
     import tiktoken
+    from tokenizers import Tokenizer
 
     with open(path, encoding="utf-8") as file:
         model = json.load(file)
@@ -46,17 +56,25 @@ def load_encoder(path: str):
     byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
     ranks = {bytes(byte[c] for c in token): number
              for token, number in model["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    fast = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    exact = Tokenizer.from_file(path)
+
+    def encode(text: str) -> list[int]:
+        if any(s in text for s in special) or len(text) >= LONG_SPACE and SPACES.search(text):
+            return exact.encode(text, add_special_tokens=False).ids
+        return fast.encode_ordinary(text)
+
+    return encode
 
 
 def tokenise(documents: DataFrame, tokenizer: str) -> DataFrame:
     """Rows of doc_id, source, n_tokens and ids (little-endian 16-bit, END_ID last).
-    Strings of special tokens inside a text are ordinary text."""
+    The string of a special token inside a text gives that token's id."""
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = load_encoder(tokenizer)
+        encode_text = load_encoder(tokenizer)
         for batch in batches:
-            ids = [np.array([*encoder.encode_ordinary(t or ""), END_ID], "<u2")
+            ids = [np.array([*encode_text(t or ""), END_ID], "<u2")
                    for t in batch["text"]]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "source": batch["source"],
                                 "n_tokens": [len(i) for i in ids],
