@@ -180,6 +180,32 @@ def test_licences(documents, texts, none):
     assert license_scan.scan_licenses(none).count() == 0
 
 
+def test_licences_of_files_with_several_notices(spark):
+    """Made-up files of altered notices, against every template laid over every place."""
+    draw = random.Random(5)
+    templates = [(label, text.split(), keys) for label, text, keys in license_scan.TEMPLATES]
+    apache, mit = (" ".join(templates[i][1]) for i in (0, 1))
+    files = [f"{apache} {mit}"] + [f"{apache} file{i}" for i in range(30)]
+    for _ in range(100):
+        words = []
+        for _, notice, _ in draw.choices(templates, k=3):
+            words += [draw.choice(["x", "the", w]) if draw.random() < 0.15 else w for w in notice]
+            words += draw.choices(["software", "or", "code"], k=4)
+        files.append(" ".join(words))
+    rows = by_id(license_scan.scan_licenses(
+        spark.createDataFrame(list(enumerate(files)), "doc_id long, text string")))
+    assert {"apache-2.0", "mit-permission"} <= set(rows[0].labels.split(","))
+    for i, text in enumerate(files):
+        words, labels = text.split(), set(filter(None, rows[i].base_labels.split(",")))
+        for label, notice, keys in templates:
+            for k in range(len(words)):
+                there = words[k:k + len(notice)]
+                if (sum(a == b for a, b in zip(there, notice)) >= 0.75 * len(notice)
+                        and all(f" {key} " in f" {' '.join(there)} " for key in keys)):
+                    labels.add(label)
+        assert rows[i].labels == ",".join(sorted(labels))
+
+
 def test_packing_keeps_every_id_once(documents, texts, none):
     import os
 

@@ -1,9 +1,10 @@
 """Licence notices by a positional index of rare words.
 
-The index maps licence words to the templates and places that hold them. Of each file
-only the rarest licence words are looked up; where several of them stand as far apart as
-in a template, the template is laid over the file there and its key phrases are verified.
-How rare a word is comes from the scanned files themselves.
+The index maps licence words to the templates and places that hold them. Only the rarest
+words of each template are looked up, but so many that no notice can differ in nearly all of
+them and still match; where several of them stand as far apart as in the template, it is laid
+over the file there and its key phrases are verified. How rare a word is comes from the
+scanned files themselves.
 """
 
 from __future__ import annotations
@@ -49,9 +50,9 @@ TEMPLATES = [
      ["mozilla public license"]),
 ]
 
-#: Rarest licence words of a file that are looked up, and the share of a template's words
-#: that have to stand in place.
-LOOKUPS, MIN_SHARE = 12, 0.75
+#: Share of a template's words that have to stand in place, and how many of its looked-up
+#: words do so in every match.
+MIN_SHARE, VOTES = 0.75, 3
 
 RESULT = ("n_words long, n_base long, first_word long, last_word long, "
           "base_labels string, labels string, score double")
@@ -67,10 +68,9 @@ def split_words(text: str) -> tuple[bytes, ...]:
 
 
 class LicenseIndex:
-    """Postings of licence words in phrases and templates, with each word's frequency."""
+    """Postings of the rarest words of phrases and templates."""
 
     def __init__(self, frequency: dict[bytes, int]):
-        self.frequency = frequency
         self.phrases = defaultdict(list)
         for phrase, label in PHRASES.items():
             words = split_words(phrase)
@@ -80,14 +80,18 @@ class LicenseIndex:
                           for label, text, keys in TEMPLATES]
         self.postings = defaultdict(list)
         for number, (_, words, _) in enumerate(self.templates):
-            for place, word in enumerate(words):
-                self.postings[word].append((number, place))
+            may_differ = int(len(words) * (1 - MIN_SHARE))
+            rarest = sorted(range(len(words)), key=lambda i: (frequency.get(words[i], 0), i))
+            for place in rarest[:may_differ + VOTES]:
+                self.postings[words[place]].append((number, place))
+        self.key_words = [{w for key in keys for w in key} for _, _, keys in self.templates]
 
     def scan(self, words: list[bytes]) -> tuple:
         """A row of RESULT for the words of one file."""
-        present = self.postings.keys() & set(words)
-        rare = set(sorted(present, key=lambda w: (self.frequency.get(w, 0), w))[:LOOKUPS])
-        wanted = rare | (self.phrases.keys() & present)
+        present = set(words)
+        possible = {n for n, needed in enumerate(self.key_words) if needed <= present}
+        wanted = self.phrases.keys() & present
+        wanted |= {w for w, at in self.postings.items() if any(n in possible for n, _ in at)}
         places = [(i, w) for i, w in enumerate(words) if w in wanted] if wanted else []
         starts, base = [], set()
         for i, word in places:
@@ -96,11 +100,11 @@ class LicenseIndex:
                     starts.append(i - at)
                     base.add(label)
         labels, score = set(base), 1.0 if base else 0.0
-        aligned = Counter((number, i - place) for i, word in places if word in rare
-                          for number, place in self.postings[word])
+        aligned = Counter((number, i - place) for i, word in places
+                          for number, place in self.postings.get(word, ()) if number in possible)
         for (number, start), votes in aligned.items():
             label, template, keys = self.templates[number]
-            if votes < min(3, len(rare)) or start < 0:
+            if votes < VOTES or start < 0:
                 continue
             there = words[start:start + len(template)]
             share = sum(a == b for a, b in zip(there, template)) / len(template)
