@@ -171,6 +171,19 @@ def test_personal_data(spark, documents, texts):
     assert {s.value for r in spans.collect() for s in r.spans if s.kind_no == 4} == {"zebulon"}
 
 
+def test_revealing_names_are_marked_wherever_they_stand(spark):
+    # Made-up people: a short name on another line than the address, and without it.
+    filler = "and so on " * 30
+    rows = [(i, f"Bo Zebulon\n{filler}\nwrote to z@q.org {filler} as Zebulon") for i in range(3)]
+    rows += [(3, "so zebulon wrote")]
+    rows += [(i, f"so somebody wrote to p{i}@q.org as on and") for i in range(4, 60)]
+    found = by_id(private_data.find_private_data(
+        spark.createDataFrame(rows, "doc_id int, text string")))
+    for i, text in rows:
+        names = [(m.start(), m.end()) for m in re.finditer(r"\b(bo|zebulon)\b", text.lower())]
+        assert [(s.start, s.end) for s in found[i].spans if s.kind_no == 4] == names
+
+
 def test_licences(documents, texts, none):
     rows = by_id(license_scan.scan_licenses(documents))
     last = rows[max(texts)]
