@@ -184,6 +184,15 @@ def test_revealing_names_are_marked_wherever_they_stand(spark):
         assert [(s.start, s.end) for s in found[i].spans if s.kind_no == 4] == names
 
 
+def test_sanitised_texts_keep_nothing_of_overlapping_values(spark):
+    # Made-up address and made-up spans that overlap.
+    docs = spark.createDataFrame([(1, "Mail a@b.org now")], "doc_id int, text string")
+    assert private_data.find_private_data(docs).first().sanitised == "Mail [email] now"
+    spans = spark.createDataFrame([("abcdefghij", [(1, 0, 5, "bcde"), (3, 1, 8, "defgh")])],
+                                  f"text string, spans array<{private_data.SPAN}>")
+    assert spans.select(private_data.sanitise(F.col("text"), F.col("spans"))).first()[0] == "a[email]ij"
+
+
 def test_licences(documents, texts, none):
     rows = by_id(license_scan.scan_licenses(documents))
     last = rows[max(texts)]
