@@ -27,7 +27,7 @@ from trendlens.sources.tables import read_table
 LENGTH_SHARE, SATURATION = 50, 20
 
 #: Words of one stripe, stripes of one file, and document ranges that are opened together.
-STRIPE_WORDS, STRIPES_A_FILE, RANGES = 1 << 21, 4, 256
+STRIPE_WORDS, STRIPES_A_FILE, RANGES = 1 << 20, 2, 256
 
 #: Query terms that one pass over the index handles; more take further passes.
 PASS_TERMS = 1 << 21
@@ -36,8 +36,6 @@ PASS_TERMS = 1 << 21
 RANK = np.array([[bin(mask & ((1 << place) - 1)).count("1") for place in range(5)]
                  for mask in range(16)])
 
-TERM = "[^\\x00-\\x2F\\x3A-\\x40\\x5B-\\x60\\x7B-\\x7F]+"
-
 
 class Treap(NamedTuple):
     """Nodes of a quadtree level by level: a mask with a bit for each quadrant with points (2
@@ -163,12 +161,27 @@ def index_stripe(ids: np.ndarray, lengths: np.ndarray, hashes: np.ndarray, n: in
             "rows": rows.tobytes(), **build_treap(rows[term].astype(np.int64), document, impacts)}
 
 
+def corpus_size(documents: DataFrame) -> tuple[int, int]:
+    """Documents with any term, and terms of all documents."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            texts = as_bytes(batch["text"])
+            for group in text_groups(texts):
+                outside = PUNCTUATION[np.frombuffer(b" ".join([b"", *texts[group]]), np.uint8)]
+                starts = np.flatnonzero(outside[:-1] & ~outside[1:])
+                ends = np.cumsum([len(t) + 1 for t in texts[group]])
+                held = np.diff(np.searchsorted(starts, ends), prepend=0)
+                yield pd.DataFrame({"n": [np.count_nonzero(held)], "total": [len(starts)]})
+
+    size = documents.select("text").mapInPandas(count, "n long, total long").agg(
+        F.sum("n").alias("n"), F.sum("total").alias("total")).first()
+    return size["n"] or 0, size["total"] or 0
+
+
 def build_index(documents: DataFrame) -> tuple[DataFrame, int]:
     """The stripes of an index over ``documents`` (doc_id, text), written once, and how many
     documents hold any term. Terms are known by 64-bit hashes."""
-    counts = documents.select(F.regexp_count(F.coalesce("text", F.lit("")), F.lit(TERM)).alias("n"))
-    size = counts.where("n > 0").agg(F.count("*").alias("n"), F.sum("n").alias("total")).first()
-    n, total = size["n"], size["total"] or 0
+    n, total = corpus_size(documents)
 
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, words = [], 0
