@@ -32,3 +32,8 @@ def minmax_expr(col: Column, lo: float, hi: float) -> Column:
     if hi == lo:
         return x - F.lit(lo)
     return (x - F.lit(lo)) / F.lit(hi - lo)
+
+
+def unscaled_expr(col: Column, lo: float, hi: float) -> Column:
+    """The value that :func:`minmax_expr` scaled with the same bounds."""
+    return col * F.lit(1.0 if hi == lo else hi - lo) + F.lit(lo)

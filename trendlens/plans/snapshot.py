@@ -79,14 +79,17 @@ class Snapshot:
 
     @cached_property
     def channels(self) -> DataFrame:
-        """Channel feature table with its 'unk' fallback row."""
-        return snapshot.with_fallback(self.channel_rows(), "channelTitle")
+        """Channel feature table with its 'unk' fallback row, written once."""
+        return persist_table(snapshot.with_fallback(self.channel_rows(), "channelTitle"),
+                             self.folder, "channels")
 
     @cached_property
     def categories(self) -> DataFrame:
-        """Category feature table (one-hot as an array) with its 'unk' fallback row."""
-        return snapshot.with_fallback(self.category_rows(), "category",
-                                      {"category_onehot": len(self.params.vocabulary)})
+        """Category feature table (one-hot as an array) with its 'unk' fallback row, written
+        once."""
+        table = snapshot.with_fallback(self.category_rows(), "category",
+                                       {"category_onehot": len(self.params.vocabulary)})
+        return persist_table(table, self.folder, "categories")
 
     def categories_wide(self) -> DataFrame:
         """Category table with one column per indicator, as it is published."""
@@ -123,22 +126,26 @@ class Snapshot:
     def merged_category_store(self, store: DataFrame) -> DataFrame:
         return upsert.upsert(store, upsert.stamp(self.categories, self.latest), "category")
 
-    def publish(self, root: str) -> dict[str, str]:
-        """Write the feature tables and item lists, and publish merged stores as new
-        versions (the stores being read are left as they are). All six tables become
-        visible together, when their version entries are appended."""
-        channel_store = (publish.read_published(self.spark, root, "channel_store")
-                         or read_table(self.spark, self.base, "channel_store"))
-        category_store = (publish.read_published(self.spark, root, "category_store")
-                          or read_table(self.spark, self.base, "category_store"))
-        return publish.publish_all({
+    def tables(self, previous: publish.Publication | None = None) -> dict[str, DataFrame]:
+        """The feature tables, the item lists, and the stores with this snapshot's rows
+        merged in by key. The stores are those of the ``previous`` publication, brought to
+        this run's scaling and vocabulary, or else the input tables."""
+        if previous is None:
+            channel_store = read_table(self.spark, self.base, "channel_store")
+            category_store = read_table(self.spark, self.base, "category_store")
+        else:
+            channel_store = previous.read(self.spark, "channel_store")
+            category_store = upsert.rescaled_categories(
+                previous.read(self.spark, "category_store"),
+                FittedParams.from_frame(previous.read(self.spark, "fitted_params")), self.params)
+        return {
             "channel_features": self.channels,
             "category_features": self.categories_wide(),
             "channel_list": self.channels.select("channelTitle").distinct(),
             "category_list": self.categories.select("category").distinct(),
             "channel_store": self.merged_channel_store(channel_store),
             "category_store": self.merged_category_store(category_store),
-        }, root)
+        }
 
 
 # Jobs ----------------------------------------------------------------------------------
@@ -191,7 +198,7 @@ def feature_snapshot(spark: SparkSession, base: str,
                      config: FeatureConfig = FeatureConfig()) -> DataFrame:
     """Build and publish the feature snapshot; return both tables in long form."""
     snap = Snapshot(spark, base, config)
-    snap.publish(os.path.join(snap.folder, "published"))
+    publish.publish_all(snap.tables(), os.path.join(snap.folder, "published"))
     return snap.long_form()
 
 

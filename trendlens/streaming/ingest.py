@@ -1,8 +1,9 @@
 """Incremental cleaning of the trending feed.
 
-Each micro-batch is joined to the (static, broadcast) category dimension, projected to
-the six fact columns and deduplicated against every tuple seen so far, then filtered and
-key-filled exactly as the batch job does. The deduplication state lives in the
+Each micro-batch is joined to the (static, broadcast) category dimension and projected to
+the six fact columns; incomplete facts are dropped, the rest is deduplicated against every
+tuple seen so far and key-filled. The result is that of the batch job, and the state holds no
+tuple that could never be written. The deduplication state lives in the
 checkpoint's state store (RocksDB in the default session), partitioned by the tuple, so
 a tuple repeated in different batches is written once. There is no watermark: a late row
 is never dropped, so the state keeps every distinct tuple. The Parquet sink commits each
@@ -22,9 +23,8 @@ from trendlens.operators.cleaning import FACT_COLUMNS, drop_incomplete, fill_unk
 def cleaned_fact_stream(feed: DataFrame, dimension: DataFrame,
                         config: FeatureConfig = FeatureConfig()) -> DataFrame:
     """The cleaned-fact transformation of a streaming feed."""
-    joined = join_dimension(feed, dimension, config)
-    deduped = joined.select(*FACT_COLUMNS).dropDuplicates(FACT_COLUMNS)
-    return fill_unknown(drop_incomplete(deduped))
+    complete = drop_incomplete(join_dimension(feed, dimension, config).select(*FACT_COLUMNS))
+    return fill_unknown(complete.dropDuplicates(FACT_COLUMNS))
 
 
 def ingest_once(spark: SparkSession, source: str, schema: StructType, dimension: DataFrame,
