@@ -23,8 +23,9 @@ FACT_COLUMNS = ["channelTitle", "trending_ts", "category", "likes", "comment_cou
 
 def join_dimension(trending: DataFrame, dimension: DataFrame,
                    config: FeatureConfig = FeatureConfig(),
-                   dimension_rows: int | None = None) -> DataFrame:
+                   dimension_rows: int | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Each feed row with its category title; rows with a null or unlisted id drop out.
+    ``keep`` names further feed columns to carry along.
 
     The dimension is one document's items; it is broadcast after a row-count check so the
     large fact side never shuffles for this join. ``dimension_rows``, when the caller
@@ -36,14 +37,14 @@ def join_dimension(trending: DataFrame, dimension: DataFrame,
     facts = trending.select(
         video_id.alias("video_id"), "channelTitle",
         parse_utc_timestamp("trending_date").alias("trending_ts"),
-        "categoryId", "likes", "comment_count", "view_count")
+        "categoryId", "likes", "comment_count", "view_count", *keep)
     if dimension_rows is not None:
         dim = F.broadcast(dimension) if dimension_rows <= config.max_broadcast_rows else dimension
     else:
         dim = broadcast_if_small(dimension, config.max_broadcast_rows)
     return (facts.join(dim, "categoryId", "inner")
             .select("video_id", "channelTitle", "trending_ts", "categoryId", "category",
-                    "likes", "comment_count", "view_count"))
+                    "likes", "comment_count", "view_count", *keep))
 
 
 def dedupe_facts(joined: DataFrame) -> DataFrame:
