@@ -63,3 +63,29 @@ def test_damaged_version_log_is_an_error(spark, tmp_path):
     (tmp_path / "root" / "_versions").joinpath("part-damaged.parquet").write_text("made up")
     with pytest.raises(Exception):
         publish.latest_version_path(spark, root, "a")
+
+
+def test_raw_files_stand_in_for_tables(spark, tmp_path):
+    """Made-up files: every missing-value token, exact text, and columns in any order."""
+    from trendlens.plans.facts import listed_videos
+    from trendlens.sources.files import DEFAULT_NULL_TOKENS
+
+    (tmp_path / "categories.json").write_text(
+        '{"items": [\n {"id": "1", "snippet": {"title": " Music "}}\n]}')
+    header = "view_count,title,tags,video_id,likes,comment_count,categoryId,trending_date,channelTitle,description"
+    rows = [f'7.0,"{token}",t,v{i},1.0,,1.0,2025-01-01T00:00:00Z,{token},NAN'
+            for i, token in enumerate(DEFAULT_NULL_TOKENS)]
+    rows += ['7,"  a ""b""\r\nc, ",None ,v,1,2,1,bad,  x  ,"\n"']
+    with pytest.raises(FileNotFoundError, match="trending.csv"):
+        listed_videos(spark, str(tmp_path))
+    (tmp_path / "trending.csv").write_text("\n".join([header, *rows]) + "\n", newline="")
+    found = {r.video_id: r for r in listed_videos(spark, str(tmp_path)).collect()}
+    exact = found.pop("v")
+    assert len(found) == 19
+    assert {(r.title, r.channelTitle, r.description, r.view_count, r.comment_count, r.category)
+            for r in found.values()} == {(None, None, "NAN", 7, None, " Music ")}
+    assert exact.title == '  a "b"\r\nc, ' and exact.channelTitle == "  x  "
+    assert exact.tags == "None " and exact.description == "\n" and exact.trending_ts is None
+    (tmp_path / "trending.csv").write_text("video_id,title\nv,t\n")
+    with pytest.raises(ValueError, match="channelTitle"):
+        listed_videos(spark, str(tmp_path))

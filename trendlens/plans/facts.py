@@ -12,11 +12,12 @@ from trendlens.config import FeatureConfig
 from trendlens.operators import cleaning, rolling
 from trendlens.functions.time import calendar_columns, parse_utc_timestamp, utc_date
 from trendlens.plans.feed import Feed
-from trendlens.sources.tables import read_table
 from trendlens.session import new_run_folder
+from trendlens.sources.files import DEFAULT_NULL_TOKENS
+from trendlens.sources.tables import read_table
 from trendlens.sources.trending import load_trending, parsed_trending_dates, write_loaded_trending
 from trendlens.sources.validate import (CATEGORY_DOC_REQUIRED, TRENDING_REQUIRED,
-                                        required_columns_report)
+                                        require_columns, required_columns_report)
 
 
 def input_columns_report(spark: SparkSession, base: str) -> DataFrame:
@@ -43,6 +44,20 @@ def loaded_trending(spark: SparkSession, base: str) -> DataFrame:
         .unionByName(spark.read.parquet(quarantine))
 
 
+LISTED_COLUMNS = ["video_id", "title", "channelTitle", "trending_ts", "categoryId", "category",
+                  "tags", "description", "view_count", "likes", "comment_count"]
+
+
+def listed_videos(spark: SparkSession, base: str) -> DataFrame:
+    """Every feed row of a listed category with its texts, counts and category title. The folder
+    may hold prepared tables or the downloaded files; a missing file or column is an error."""
+    feed = Feed(spark, base)
+    texts = ("title", "tags", "description")
+    require_columns(feed.trending, ("video_id", *texts), "trending")
+    return cleaning.join_dimension(feed.trending, feed.dimension, feed.config, keep=texts).select(
+        *LISTED_COLUMNS)
+
+
 def category_table(spark: SparkSession, base: str) -> DataFrame:
     """The newest category document as a categoryId-to-title dimension."""
     return Feed(spark, base).dimension
@@ -326,6 +341,16 @@ CATEGORY_DIMENSION_SQL = "WITH " + CATEGORY_DIMENSION_CTE + " SELECT categoryId,
 
 JOINED_TRENDING_SQL = "WITH " + JOINED_CTE + " SELECT * FROM joined"
 
+_NULL_TOKENS = ", ".join(f"'{token}'" for token in DEFAULT_NULL_TOKENS)
+
+LISTED_VIDEOS_SQL = "WITH " + CATEGORY_DIMENSION_CTE + f"""
+SELECT {", ".join(f"CASE WHEN {c} NOT IN ({_NULL_TOKENS}) THEN {c} END AS {c}"
+                  for c in ("video_id", "title", "channelTitle"))},
+       {parsed_sql('trending_date')} AS trending_ts, t.categoryId, d.category,
+       {", ".join(f"CASE WHEN {c} NOT IN ({_NULL_TOKENS}) THEN {c} END AS {c}"
+                  for c in ("tags", "description"))}, view_count, likes, comment_count
+FROM trending AS t JOIN dim AS d ON t.categoryId = d.categoryId"""
+
 DISTINCT_FACTS_SQL = "WITH " + CLEAN_CTE + " SELECT * FROM distinct_facts"
 
 COMPLETE_FACTS_SQL = "WITH " + CLEAN_CTE + " SELECT * FROM complete_facts"

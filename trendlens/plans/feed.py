@@ -10,15 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from trendlens.config import FeatureConfig
 from trendlens.operators.cleaning import Anchors, clean_facts, compute_anchors, join_dimension
 from trendlens.sources.categories import category_dimension
-from trendlens.sources.tables import read_table
+from trendlens.sources.files import read_categories, read_feed
 from trendlens.sources.validate import (CATEGORY_DOC_REQUIRED, TRENDING_REQUIRED,
                                         require_columns)
 
 
-
 @dataclass
 class Feed:
-    """The trending feed and category documents of one input folder.
+    """The trending feed and category documents of one input folder, as tables or as the raw
+    files ``trending.csv`` and ``categories.json``.
 
     Columns are checked on the schemas before any row is read. Frames are lazy; only the
     anchors are an action, and it reads just the date, category and view columns.
@@ -30,13 +30,12 @@ class Feed:
 
     @cached_property
     def trending(self) -> DataFrame:
-        return require_columns(read_table(self.spark, self.base, "trending"),
-                               TRENDING_REQUIRED, "trending")
+        return require_columns(read_feed(self.spark, self.base), TRENDING_REQUIRED, "trending")
 
     @cached_property
     def category_docs(self) -> DataFrame:
-        return require_columns(read_table(self.spark, self.base, "category_docs"),
-                               CATEGORY_DOC_REQUIRED, "category_docs")
+        return require_columns(read_categories(self.spark, self.base), CATEGORY_DOC_REQUIRED,
+                               "category_docs")
 
     @cached_property
     def dimension(self) -> DataFrame:

@@ -11,8 +11,10 @@ from trendlens.functions.numeric import is_finite
 from trendlens.functions.time import utc_date
 from trendlens.operators import modeling, scoring
 from trendlens.operators.ranks import running_counts
+from trendlens.plans.feed import Feed
 from trendlens.plans.snapshot import Snapshot
 from trendlens.plans.training import TrainingData
+from trendlens.session import new_run_folder
 from trendlens.sources.tables import read_table
 
 
@@ -109,9 +111,9 @@ def compare_features(trained: DataFrame, served: DataFrame, names: list[str]) ->
 def serving_skew(spark: SparkSession, base: str,
                  config: FeatureConfig = FeatureConfig()) -> DataFrame:
     """Each model feature as trained against the same feature as served to requests."""
-    snapshot = Snapshot(spark, base, config)
-    training = TrainingData(spark, base, config, feed=snapshot.feed)
-    snapshot = Snapshot(spark, base, config, params=training.params, feed=snapshot.feed)
+    feed = Feed(spark, base, config).persist_facts(new_run_folder(spark, "skew"))
+    training = TrainingData(spark, base, config, feed=feed)
+    snapshot = Snapshot(spark, base, config, params=training.params, feed=feed)
     vocabulary = training.params.vocabulary
     names = modeling.feature_names(config, vocabulary)
     requests = scoring.distinct_requests(read_table(spark, base, "score_requests"))

@@ -19,7 +19,7 @@ from trendlens.plans import training as training_plan
 from trendlens.plans.training import FittedParams, TrainingData, persist_table
 from trendlens.session import new_run_folder
 from trendlens.sources import publish
-from trendlens.sources.tables import read_table
+from trendlens.sources.tables import read_table, read_table_or_empty
 
 
 class Snapshot:
@@ -131,8 +131,10 @@ class Snapshot:
         merged in by key. The stores are those of the ``previous`` publication, brought to
         this run's scaling and vocabulary, or else the input tables."""
         if previous is None:
-            channel_store = read_table(self.spark, self.base, "channel_store")
-            category_store = read_table(self.spark, self.base, "category_store")
+            channel_store = read_table_or_empty(self.spark, self.base, "channel_store",
+                                                "channelTitle string")
+            category_store = read_table_or_empty(self.spark, self.base, "category_store",
+                                                 "category string")
         else:
             channel_store = previous.read(self.spark, "channel_store")
             category_store = upsert.rescaled_categories(

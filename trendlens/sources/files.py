@@ -7,18 +7,25 @@ A multi-line CSV file cannot be split between tasks; convert it to Parquet once
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from trendlens.session import new_run_folder, path_exists
+from trendlens.sources.tables import read_table, table_path
 from trendlens.sources.validate import TRENDING_REQUIRED, require_columns
 
-DEFAULT_NULL_TOKENS = ("", "NA", "N/A", "NaN", "nan", "null", "NULL", "None", "#N/A", "<NA>")
+DEFAULT_NULL_TOKENS = (
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null")
 """Cell texts read as missing, as common CSV writers emit them."""
 
-FEED_TYPES = {"channelTitle": "string", "trending_date": "string", "categoryId": "bigint",
-              "likes": "bigint", "comment_count": "bigint", "view_count": "bigint"}
-"""Declared types of the feed columns the jobs read; other columns stay text."""
+FEED_TYPES = {"categoryId": "bigint", "likes": "bigint", "dislikes": "bigint",
+              "comment_count": "bigint", "view_count": "bigint", "comments_disabled": "boolean",
+              "ratings_disabled": "boolean", "ingested_at": "timestamp"}
+"""Declared types of the feed columns; all others are text."""
 
 CATEGORY_DOCUMENT_SCHEMA = T.StructType([
     T.StructField("kind", T.StringType()),
@@ -66,3 +73,28 @@ def read_category_document(spark: SparkSession, path: str) -> DataFrame:
 
 def csv_to_parquet(spark: SparkSession, csv_path: str, parquet_path: str) -> None:
     read_feed_csv(spark, csv_path).write.mode("errorifexists").parquet(parquet_path)
+
+
+def existing(spark: SparkSession, path: str) -> str:
+    """``path``, or an error that names the missing input."""
+    if not path_exists(spark, path):
+        raise FileNotFoundError(f"input {path} does not exist")
+    return path
+
+
+def read_feed(spark: SparkSession, base: str) -> DataFrame:
+    """The feed of an input folder: the table ``trending``, or else the file ``trending.csv``,
+    which is parsed once and read from its Parquet copy."""
+    if path_exists(spark, table_path(base, "trending")):
+        return read_table(spark, base, "trending")
+    copy = os.path.join(new_run_folder(spark, "feed"), "trending")
+    csv_to_parquet(spark, existing(spark, os.path.join(base, "trending.csv")), copy)
+    return spark.read.parquet(copy)
+
+
+def read_categories(spark: SparkSession, base: str) -> DataFrame:
+    """The category documents of an input folder: the table ``category_docs``, or else the JSON
+    file or folder ``categories.json``."""
+    if path_exists(spark, table_path(base, "category_docs")):
+        return read_table(spark, base, "category_docs")
+    return read_category_document(spark, existing(spark, os.path.join(base, "categories.json")))

@@ -6,6 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trendlens.session import path_exists
+
 
 def table_path(base: str, name: str) -> str:
     """Location of table ``name`` under ``base``: a ``name.parquet`` file or folder."""
@@ -14,3 +16,10 @@ def table_path(base: str, name: str) -> str:
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
+
+
+def read_table_or_empty(spark: SparkSession, base: str, name: str, schema: str) -> DataFrame:
+    """Table ``name``, or an empty one of ``schema`` where the folder has none yet."""
+    if path_exists(spark, table_path(base, name)):
+        return read_table(spark, base, name)
+    return spark.createDataFrame([], schema)
