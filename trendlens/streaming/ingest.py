@@ -18,13 +18,14 @@ from pyspark.sql.types import StructType
 
 from trendlens.config import FeatureConfig
 from trendlens.operators.cleaning import FACT_COLUMNS, drop_incomplete, fill_unknown, join_dimension
+from trendlens.streaming.copies import without_nearby_copies
 
 
 def cleaned_fact_stream(feed: DataFrame, dimension: DataFrame,
                         config: FeatureConfig = FeatureConfig()) -> DataFrame:
     """The cleaned-fact transformation of a streaming feed."""
     complete = drop_incomplete(join_dimension(feed, dimension, config).select(*FACT_COLUMNS))
-    return fill_unknown(complete.dropDuplicates(FACT_COLUMNS))
+    return fill_unknown(without_nearby_copies(complete).dropDuplicates(FACT_COLUMNS))
 
 
 def ingest_once(spark: SparkSession, source: str, schema: StructType, dimension: DataFrame,
