@@ -174,7 +174,7 @@ def test_personal_data(spark, documents, texts):
 def test_revealing_names_are_marked_wherever_they_stand(spark):
     # Made-up people: a short name on another line than the address, and without it.
     filler = "and so on " * 30
-    rows = [(i, f"Bo Zebulon\n{filler}\nwrote to z@q.org {filler} as Zebulon") for i in range(3)]
+    rows = [(i, f"Bo Zebulon\n{filler}\nwrote to z@q.org {filler} as Zebulon {i}") for i in range(3)]
     rows += [(3, "so zebulon wrote")]
     rows += [(i, f"so somebody wrote to p{i}@q.org as on and") for i in range(4, 60)]
     found = by_id(private_data.find_private_data(
@@ -184,6 +184,34 @@ def test_revealing_names_are_marked_wherever_they_stand(spark):
         assert [(s.start, s.end) for s in found[i].spans if s.kind_no == 4] == names
 
 
+def test_copies_keep_their_ordinary_words(spark):
+    # Made-up letters with made-up addresses: exact copies, near copies and other texts.
+    letter = "Dear gardeners please order tulips and daffodils from {} before winter"
+    rows = [letter.format("a@b.org")] * 4
+    rows += [letter.format("c@d.org").replace("winter", w) for w in ("autumn", "easter", "frost")]
+    rows += [f"so somebody wrote to p{i}@q.org about number {i}" for i in range(60)]
+    found = private_data.find_private_data(
+        spark.createDataFrame(list(enumerate(rows)), "doc_id int, text string"))
+    assert {r.sanitised for r in found.collect() if r.doc_id < 4} == {letter.format("[email]")}
+    assert all(s.kind_no != 4 for r in found.collect() for s in r.spans)
+
+
+def test_private_data_report(spark, tmp_path):
+    # Made-up numbers: the first card passes the Luhn check, the second doesn't.
+    text = "é 4111 1111 1111 1111 or 4111-1111-1111-1112, call +1 (234) 555-0100 at 1.2.3.4"
+    frame = spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string")
+    frame.write.parquet(str(tmp_path / "documents.parquet"))
+    frame.where("false").write.parquet(str(tmp_path / "none" / "documents.parquet"))
+    first, second = private_data.private_data_report(spark, str(tmp_path)).orderBy("doc_id").collect()
+    spans = [f"{kind}:{text.index(value)}:{text.index(value) + len(value)}" for kind, value in (
+        ("card", "4111 1111 1111 1111"), ("phone", "+1 (234) 555-0100"), ("ip", "1.2.3.4"))]
+    assert (first.n_email, first.n_ip, first.n_card, first.n_phone) == (0, 1, 1, 1)
+    assert first.spans == ",".join(spans)
+    assert first.base_sha256 == hashlib.sha256(first.spans.encode()).hexdigest()
+    assert second.spans == "" and second.base_sha256 == hashlib.sha256(b"").hexdigest()
+    assert private_data.private_data_report(spark, str(tmp_path / "none")).count() == 0
+
+
 def test_sanitised_texts_keep_nothing_of_overlapping_values(spark):
     # Made-up address and made-up spans that overlap.
     docs = spark.createDataFrame([(1, "Mail a@b.org now")], "doc_id int, text string")
