@@ -319,6 +319,20 @@ def test_neighbours(spark):
         assert own == order[:20]
 
 
+def test_vectors_meet_those_of_their_own_length(spark):
+    draw = np.random.default_rng(2)
+    vectors = {i: draw.normal(size=8 if i < 60 else 4) for i in range(101)}
+    found = nearest.find_nearest(spark.createDataFrame(
+        [(i, v.tolist()) for i, v in vectors.items()], "vec_id long, embedding array<double>"), k=5)
+    near = {}
+    for row in found.orderBy("query_id", "rank").collect():
+        near.setdefault(row.query_id, []).append(row.vec_id)
+    assert near == {q: sorted((i for i in vectors if i != q and len(vectors[i]) == len(vectors[q])),
+                              key=lambda i: -vectors[q] @ vectors[i])[:5] for q in range(0, 101, 20)}
+    none = spark.createDataFrame([], "vec_id long, embedding array<double>, score string")
+    assert nearest.find_nearest(none).count() == 0
+
+
 def test_toxicity_on_held_out_texts(spark):
     draw = random.Random(3)
     words = ["".join(draw.choices("abdeginorst", k=5)) for _ in range(400)]

@@ -9,6 +9,7 @@ sample needs for the wanted recall, and all vectors there are compared exactly.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -121,15 +122,12 @@ def fit_router(vectors: np.ndarray, parts: int) -> tuple[Router, int]:
 
 
 def usable_vectors(embeddings: DataFrame) -> DataFrame:
-    """vec_id and vector (doubles) of rows that can be compared: of the table's usual
-    length, not zero, without null or non-finite components."""
+    """vec_id and vector (doubles) of rows that can be compared: not zero, without null or
+    non-finite components."""
     vector = F.col("embedding").cast("array<double>")
     good = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < float("inf")) & ~F.isnan(x))
-    rows = embeddings.select("vec_id", vector.alias("vector")).where(
+    return embeddings.select("vec_id", vector.alias("vector")).where(
         good & F.exists(vector, lambda x: x != 0))
-    length = rows.groupBy(F.size("vector").alias("n")).count().orderBy(
-        F.desc("count"), F.desc("n")).first()
-    return rows.where(F.size("vector") == (length["n"] if length else 0))
 
 
 def nearest_in_block(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFrame:
@@ -166,11 +164,19 @@ def find_nearest(embeddings: DataFrame, every: int = 20, k: int = 20) -> DataFra
     """The k rows with the largest inner product, for each vec_id divisible by ``every``.
 
     Returns query_id, rank from 1, vec_id and score; ties go to the smaller vec_id. Rows
-    whose vector is null, zero, of unusual length or not finite take no part, and neither
-    do rows without vec_id. With few rows a query gets all others.
+    whose vector is null, zero or not finite take no part, and neither do rows without
+    vec_id. Vectors are compared with those of their own length. With few rows a query gets
+    all others.
     """
     rows = usable_vectors(embeddings.where("vec_id IS NOT NULL"))
-    kind = embeddings.schema["vec_id"].dataType.simpleString()
+    lengths = [r[0] for r in rows.select(F.size("vector")).distinct().collect()] or [0]
+    found = [nearest_rows(rows.where(F.size("vector") == n), every, k) for n in sorted(lengths)]
+    return reduce(DataFrame.unionByName, found)
+
+
+def nearest_rows(rows: DataFrame, every: int, k: int) -> DataFrame:
+    """:func:`find_nearest` among usable vectors of one length."""
+    kind = rows.schema["vec_id"].dataType.simpleString()
     total = rows.count()
     parts = int(np.clip(total // PART_ROWS, 1, PARTS))
     router, visits = None, 1
