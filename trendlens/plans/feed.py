@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from trendlens.config import FeatureConfig
-from trendlens.operators.cleaning import Anchors, clean_facts, compute_anchors, join_dimension
+from trendlens.config import UNKNOWN, FeatureConfig
+from trendlens.operators.cleaning import (Anchors, clean_facts, compute_anchors, join_dimension,
+                                          since, ts_literal)
 from trendlens.sources.categories import category_dimension
 from trendlens.sources.files import read_categories, read_feed
 from trendlens.sources.validate import (CATEGORY_DOC_REQUIRED, TRENDING_REQUIRED,
@@ -21,21 +24,27 @@ class Feed:
     files ``trending.csv`` and ``categories.json``.
 
     Columns are checked on the schemas before any row is read. Frames are lazy; only the
-    anchors are an action, and it reads just the date, category and view columns.
+    anchors are an action, and it reads just the date, category and view columns. With
+    ``until`` (UTC epoch microseconds), only what had arrived before that instant counts.
     """
 
     spark: SparkSession
     base: str
     config: FeatureConfig = FeatureConfig()
+    until: int | None = None
+
+    def _arrived(self, df: DataFrame, column: str) -> DataFrame:
+        return df if self.until is None else df.where(F.col(column) < ts_literal(self.until))
 
     @cached_property
     def trending(self) -> DataFrame:
-        return require_columns(read_feed(self.spark, self.base), TRENDING_REQUIRED, "trending")
+        return self._arrived(require_columns(read_feed(self.spark, self.base), TRENDING_REQUIRED,
+                                             "trending"), "ingested_at")
 
     @cached_property
     def category_docs(self) -> DataFrame:
-        return require_columns(read_categories(self.spark, self.base), CATEGORY_DOC_REQUIRED,
-                               "category_docs")
+        return self._arrived(require_columns(read_categories(self.spark, self.base),
+                                             CATEGORY_DOC_REQUIRED, "category_docs"), "fetched_at")
 
     @cached_property
     def dimension(self) -> DataFrame:
@@ -62,9 +71,6 @@ class Feed:
         cleaned history. Deduplicating facts never changes which keys occur, so this reads
         the joined rows directly: one grouped aggregate with partial combining, and no
         shuffle of whole fact tuples."""
-        from pyspark.sql import functions as F
-
-        from trendlens.config import UNKNOWN
         usable = self.joined.where(F.col("view_count").isNotNull()
                                    & F.col("trending_ts").isNotNull())
         return usable.select(F.coalesce(F.col(key), F.lit(UNKNOWN)).alias(key)).distinct()
@@ -83,9 +89,6 @@ class Feed:
         The full history is still read (lazily, two columns) where only its distinct keys
         are needed, so a long history costs one light aggregate instead of a full copy.
         """
-        import os
-
-        from trendlens.operators.cleaning import since
         anchors = self.anchors
         _ = self.dimension_rows
         starts = [s for s in (anchors.horizon_start(self.config),
