@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timezone
 
 from pyspark.ml.functions import array_to_vector
@@ -22,6 +23,8 @@ from trendlens.session import new_run_folder
 BACKTEST_PARAMS = modeling.TreeParams(rounds=10, max_depth=5, learning_rate=0.3)
 """The same small model for every month."""
 
+MONTHS_AT_ONCE = 4
+
 
 def month_start(month: date) -> int:
     """UTC epoch microseconds of the first instant of a month."""
@@ -70,19 +73,21 @@ def monthly_backtest(spark: SparkSession, base: str, config: FeatureConfig = Fea
     """Per calendar month, the error of a model and of the mean baselines that know only the
     feed rows and category documents that had arrived before the month began.
 
-    The months are tried one after the other; each is a training run of its own. Months
-    without known rows to train on are left out.
+    Each month is a training run of its own, and MONTHS_AT_ONCE of them share the cluster.
+    Months without known rows to train on are left out.
     """
     folder = new_run_folder(spark, "backtest")
     month = F.trunc(utc_date("trending_ts"), "month").alias("month")
     facts = persist_table(Feed(spark, base, config).facts.select("*", month), folder, "facts")
-    rows = []
-    for start in sorted(r["month"] for r in facts.select("month").distinct().collect()):
-        errors = month_errors(Feed(spark, base, config, month_start(start)),
-                              facts.where(F.col("month") == F.lit(start)).drop("month"),
-                              os.path.join(folder, start.isoformat()), params)
-        if errors:
-            rows.append((start, *errors))
+    months = sorted(r["month"] for r in facts.select("month").distinct().collect())
+
+    def replay(start: date) -> tuple | None:
+        observed = facts.where(F.col("month") == F.lit(start)).drop("month")
+        return month_errors(Feed(spark, base, config, month_start(start)), observed,
+                            os.path.join(folder, start.isoformat()), params)
+
+    with ThreadPoolExecutor(MONTHS_AT_ONCE) as pool:
+        rows = [(start, *errors) for start, errors in zip(months, pool.map(replay, months)) if errors]
     return spark.createDataFrame(rows, "month date, n_train bigint, n_test bigint, n_new_channel "
                                        "bigint, rmse double, rmse_global double, rmse_category "
                                        "double, rmse_channel double")
