@@ -3,7 +3,8 @@
 The words of each source form one stream, cut into blocks of fixed length. A source gets
 a quota of slots for its target; the slots are dealt to output shards at random, so a
 shard's counts are multinomial draws that add up to the quotas. A slot's number leads
-through a pseudorandom permutation, one per pass over the source, to the block it holds.
+through a pseudorandom permutation, one per pass over the source, to the block it holds, and
+a place drawn within the shard sets the order in which the mixture is read.
 """
 
 from __future__ import annotations
@@ -21,8 +22,9 @@ BLOCK_WORDS = 128
 SHARD_SLOTS = 8192
 #: Slots that one row unfolds to.
 RUN_SLOTS = 4096
-#: A prime above any number of blocks; times an index, modulo the blocks, it permutes them.
-STRIDE = 618_033_988_749_894_923
+#: Rounds of a permutation. Each can move an index to one of two places, so this many reach
+#: every place among a billion blocks with nearly the same chance.
+ROUNDS = 36
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (3, 1, 2),
@@ -58,15 +60,22 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (3, 1, 2),
 
 
 def permuted(index: Column, n: Column, *seeds: Column) -> Column:
-    """Where ``index`` of 0..n-1 goes in a permutation that the seeds choose."""
-    wide = "decimal(20,0)"
-    shift = F.pmod(F.xxhash64(*seeds), n)
-    return ((index.cast(wide) * (F.lit(STRIDE) % n).cast("decimal(18,0)") + shift)
-            % n.cast(wide)).cast("long")
+    """Where ``index`` of 0..n-1 goes in a permutation that the seeds choose.
+
+    Every round pairs each place with its mirror image around a random centre and swaps the
+    pairs that a hash picks, so no two places ever meet.
+    """
+
+    def swapped(at: Column, turn: Column) -> Column:
+        mirror = F.pmod(F.pmod(F.xxhash64(*seeds, turn), n) - at, n)
+        picked = F.xxhash64(*seeds, -turn, F.greatest(at, mirror)).bitwiseAND(F.lit(1)) == 1
+        return F.when(picked, mirror).otherwise(at)
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), index.cast("long"), swapped)
 
 
 def draw_slots(targets: DataFrame, seed: int = 0) -> DataFrame:
-    """Slots of the mixture: shard, source_no, pass, block and the words it takes.
+    """Slots of the mixture: shard, place, source_no, pass, block and the words it takes.
 
     Full passes take every block once. The last pass takes blocks up to the words still
     missing; the source's short last block comes last in every pass.
@@ -79,11 +88,12 @@ def draw_slots(targets: DataFrame, seed: int = 0) -> DataFrame:
              .withColumn("_left", F.expr("_words % source_size"))
              .withColumn("_slots", F.col("_passes") * F.col("_blocks")
                          + F.ceil(F.col("_left") / BLOCK_WORDS)))
+    tasks = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shards = F.greatest(F.lit(1), F.ceil(F.sum("_slots").over(Window.partitionBy())
                                          / SHARD_SLOTS))
     runs = (quota.withColumn("_shards", shards)
             .withColumn("_run", F.explode(F.expr(f"sequence(0L, (_slots - 1) div {RUN_SLOTS})")))
-            .repartition("source_no", "_run"))
+            .repartition(tasks, "source_no", "_run"))
     each = F.expr(f"sequence(_run * {RUN_SLOTS}, "
                   f"least(_slots, (_run + 1) * {RUN_SLOTS}) - 1)")
     drawn = runs.select("source_no", F.explode(F.transform(each, lambda slot: F.pmod(
@@ -91,14 +101,15 @@ def draw_slots(targets: DataFrame, seed: int = 0) -> DataFrame:
     counts = (drawn.groupBy("source_no", "shard").agg(F.count("*").alias("n"))
               .withColumn("_bucket", F.expr("shard div 4096")))
     placed = with_start(counts, "n", ["source_no"], "_bucket", ["shard"])
-    slots = (placed.select("shard", "source_no",
-                           F.explode(F.expr("sequence(start, start + n - 1)")).alias("slot"))
+    slots = (placed.repartition(tasks, "source_no", "shard")
+             .select("shard", "source_no",
+                     F.explode(F.expr("sequence(start, start + n - 1)")).alias("slot"))
              .join(quota.select("source_no", "_blocks", "_whole", "_passes", "_left"),
                    "source_no"))
     index = F.col("slot") % F.col("_blocks")
     last = F.col("slot") >= F.col("_passes") * F.col("_blocks")
     return slots.withColumn("pass", F.expr("slot div _blocks")).select(
-        "shard", "source_no", "pass",
+        "shard", F.xxhash64(F.lit(seed), "slot", "source_no").alias("place"), "source_no", "pass",
         F.when(index < F.col("_whole"),
                permuted(index, F.greatest(F.col("_whole"), F.lit(1)),
                         F.lit(seed), F.col("source_no"), F.col("pass")))
@@ -130,10 +141,10 @@ def lay_out(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def taken_pieces(pieces: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
-    """Pieces of documents in the mixture: row, shard, pass, first (word) and taken."""
+    """Pieces of documents in the mixture: row, shard, place, pass, first (word) and taken."""
     taken = F.least(F.col("length"), F.col("words") - F.col("at"))
     return (draw_slots(targets, seed).join(pieces, ["source_no", "block"])
-            .select("row", "shard", "pass", "first", taken.alias("taken")).where("taken > 0"))
+            .select("row", "shard", "place", "pass", "first", taken.alias("taken")).where("taken > 0"))
 
 
 def mixture_shares(documents: DataFrame, seed: int = 0) -> DataFrame:
@@ -152,31 +163,60 @@ def mixture_shares(documents: DataFrame, seed: int = 0) -> DataFrame:
         F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
 
 
-def mixed_documents(documents: DataFrame, seed: int = 0) -> DataFrame:
-    """The mixture itself, with the columns of ``documents``.
+def unbroken_runs(pieces: DataFrame) -> DataFrame:
+    """Pieces of one pass that follow each other in their document, put together: row, first,
+    taken, and the shard and place of the first piece."""
+    earlier = Window.partitionBy("row", "pass").orderBy("first").rowsBetween(
+        Window.unboundedPreceding, -1)
+    skipped = F.col("first") - F.coalesce(F.sum("taken").over(earlier), F.lit(0))
+    return (pieces.withColumn("skipped", skipped).groupBy("row", "pass", "skipped")
+            .agg(F.min(F.struct("first", "shard", "place")).alias("head"),
+                 F.sum("taken").alias("taken"))
+            .select("row", "head.*", "taken"))
 
-    A document gives one row per pass that takes words of it; its text is what that pass
-    takes, unchanged when it takes everything. n_chars, if there, is counted anew.
-    Documents without words are left out.
+
+def mix_shards(documents: DataFrame, seed: int = 0) -> DataFrame:
+    """The mixture itself: shard, place and doc, a struct of the columns of ``documents``.
+
+    Reading shard by shard in the order of place gives the mixture's order. Each row is an
+    unbroken run of words that one pass takes of a document, with the text unchanged when
+    that is all of it; n_chars, if there, is counted anew. Documents without words are left
+    out.
     """
     numbered = saved(documents.select(F.monotonically_increasing_id().alias("row"),
                                       F.struct(*documents.columns).alias("doc")), "numbered")
     counted, pieces = lay_out(numbered.select("row", "doc.doc_id", "doc.source", "doc.text"))
     targets = counted.select("source_no", "source_size", "target").distinct()
-    passes = (taken_pieces(pieces, targets, seed).groupBy("row", "pass")
-              .agg(F.sum("taken").alias("taken"),
-                   F.array_sort(F.collect_list(F.struct("first", "taken"))).alias("spans"))
-              .join(counted.select("row", "size"), "row"))
-    words = F.regexp_extract_all("doc.text", F.lit(f"[\\x20\\x09-\\x0D]*{WORD}"), F.lit(0))
-    part = F.array_join(F.flatten(F.transform("spans", lambda s: F.slice(
-        "words", (s["first"] + 1).cast("int"), s["taken"].cast("int")))), "")
-    cut = F.col("taken") < F.col("size")
-    mixed = (numbered.join(passes, "row").withColumn("words", F.when(cut, words))
-             .withColumn("mixed", F.when(cut, part).otherwise(F.col("doc.text"))))
-    new = {"text": F.col("mixed")}
+    runs = (unbroken_runs(taken_pieces(pieces, targets, seed)).groupBy("row")
+            .agg(F.collect_list(F.struct("shard", "place", "first", "taken")).alias("runs"))
+            .join(counted.select("row", "size"), "row"))
+    whole = F.forall("runs", lambda r: r["taken"] == F.col("size"))
+    words = F.when(~whole, F.regexp_extract_all(
+        "doc.text", F.lit(f"[\\x20\\x09-\\x0D]*{WORD}"), F.lit(0)))
+
+    def with_text(run: Column, found: Column) -> Column:
+        part = F.array_join(F.slice(found, (run["first"] + 1).cast("int"),
+                                    run["taken"].cast("int")), "")
+        return F.struct(run["shard"].alias("shard"), run["place"].alias("place"), F.when(
+            run["taken"] == F.col("size"), F.col("doc.text")).otherwise(part).alias("text"))
+
+    # The array of one list keeps the words from being found again for every run.
+    texts = F.transform(F.array(words), lambda found: F.transform(
+        "runs", lambda run: with_text(run, found)))[0]
+    mixed = numbered.join(runs, "row").select("doc", F.explode(texts).alias("run"))
+    new = {"text": F.col("run.text")}
     if "n_chars" in documents.columns:
-        new["n_chars"] = F.length("mixed").cast(documents.schema["n_chars"].dataType)
-    return mixed.select(*[new.get(c, F.col(f"doc.`{c}`")).alias(c) for c in documents.columns])
+        new["n_chars"] = F.length("run.text").cast(documents.schema["n_chars"].dataType)
+    return mixed.select("run.shard", "run.place", F.struct(*[
+        new.get(c, F.col(f"doc.`{c}`")).alias(c) for c in documents.columns]).alias("doc"))
+
+
+def mixed_documents(documents: DataFrame, seed: int = 0) -> DataFrame:
+    """The mixture in its order, with the columns of ``documents``: every shard lies in one
+    partition, sorted by place."""
+    tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (mix_shards(documents, seed).repartition(tasks, "shard")
+            .sortWithinPartitions("shard", "place").select("doc.*"))
 
 
 def document_shares(spark: SparkSession, base: str) -> DataFrame:
