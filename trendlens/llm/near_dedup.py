@@ -21,8 +21,8 @@ from trendlens.llm.words import WHITE_SPACE, as_bytes, find_words, mixed, text_g
 from trendlens.sources.tables import read_table
 
 #: Band keys per collection, and minhashes per band key. Texts of similarity 0.8 miss all
-#: KEYS * KEYS tables once in 2,700 pairs, those of 0.9 once in three million.
-KEYS, BAND = 12, 3
+#: KEYS * KEYS tables once in 850,000 pairs, those of 0.9 once in 10^11.
+KEYS, BAND = 20, 3
 
 #: Parts into which the texts around one hub are split to find it.
 SHARES = 32
