@@ -1,13 +1,16 @@
 """Exact duplicates by content-defined chunk recipes.
 
 A text is cut after the first line end or full stop past a minimum length, so the cuts
-depend on the content alone and equal passages give equal chunks. A chunk is known by the
-SHA-256 of its bytes, and a document by the ordered list of its chunks' digests. Only
-these lists are shuffled and compared; the texts stay where they are read.
+depend on the content alone and equal passages give equal chunks. Equal chunks are brought
+together once and compared in full, which verifies that their digest identifies them. A
+document is then the ordered list of its chunks' identifiers, and only these lists are
+compared: a passage moves once, however many documents hold it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,29 +35,52 @@ def chunks(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
 
 
-def recipe(text: Column) -> Column:
-    """Ordered identifiers of a text's chunks."""
-    return F.transform(chunks(text), lambda c: F.unhex(F.sha2(c, 256)))
+def sha256(chunk: Column) -> Column:
+    return F.unhex(F.sha2(chunk, 256))
 
 
-def chunk_store(documents: DataFrame) -> DataFrame:
-    """Each distinct chunk once: chunk_id, text, uses. With the recipes it rebuilds every
+def chunk_store(documents: DataFrame, digest: Callable[[Column], Column] = sha256) -> DataFrame:
+    """Each distinct chunk once: digest, text and uses. With the recipes it rebuilds every
     document."""
     pieces = documents.select(F.explode(chunks(F.coalesce("text", F.lit("")))).alias("text"))
-    return (pieces.groupBy(F.unhex(F.sha2("text", 256)).alias("chunk_id"))
-            .agg(F.first("text").alias("text"), F.count("*").alias("uses")))
+    return pieces.groupBy(digest(F.col("text")).alias("digest"), "text").agg(
+        F.count("*").alias("uses"))
+
+
+def ambiguous_digests(store: DataFrame) -> list[bytes]:
+    """Digests that different chunks share. No two texts with the same SHA-256 are known, so
+    this list is empty unless a weaker digest is chosen."""
+    shared = store.groupBy("digest").agg(F.count("*").alias("n")).where("n > 1")
+    return [bytes(row["digest"]) for row in shared.select("digest").collect()]
+
+
+def recipe(text: Column, ambiguous: Sequence[bytes] = (),
+           digest: Callable[[Column], Column] = sha256) -> Column:
+    """Ordered identifiers of a text's chunks: their digests, followed by the chunk itself
+    where the digest is ambiguous."""
+
+    def identifier(chunk: Column) -> Column:
+        if not ambiguous:
+            return digest(chunk)
+        return F.when(digest(chunk).isin(ambiguous), F.concat(
+            digest(chunk), F.encode(chunk, "utf-8"))).otherwise(digest(chunk))
+
+    return F.transform(chunks(text), identifier)
 
 
-def find_copies(documents: DataFrame) -> DataFrame:
+def find_copies(documents: DataFrame,
+                digest: Callable[[Column], Column] = sha256) -> DataFrame:
     """One row per document with its group of equal texts.
 
     Returns doc_id, keep_id (the largest doc_id of the group), group_size, kept and
     text_sha256. A null text counts as empty, and empty texts are equal. A null doc_id
     is below all others; a group of null ids only keeps them all. Rows that repeat a
-    doc_id count one by one and share their mark. Other columns are ignored.
+    doc_id count one by one and share their mark. Other columns are ignored. ``digest`` gives
+    chunks identifiers of one length; any will do, since clashes are found and resolved.
     """
+    ambiguous = ambiguous_digests(chunk_store(documents, digest))
     text = F.coalesce("text", F.lit(""))
-    listed = saved(documents.select("doc_id", recipe(text).alias("recipe"),
+    listed = saved(documents.select("doc_id", recipe(text, ambiguous, digest).alias("recipe"),
                                     F.sha2(text, 256).alias("text_sha256")), "recipes")
     groups = saved(listed.groupBy("recipe")
                    .agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
