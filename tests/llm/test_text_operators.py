@@ -66,6 +66,63 @@ def test_chunks_rebuild_the_text(documents, texts):
     assert all(r.text == (texts[i] or "") for i, r in by_id(joined).items())
 
 
+def test_clashing_digests_keep_different_chunks_apart(documents, texts, none):
+    def weak(chunk):
+        return F.encode(F.substr(F.sha2(chunk, 256), F.lit(1), F.lit(1)), "utf-8")
+
+    assert by_id(exact_dedup.find_copies(documents, weak)) == by_id(exact_dedup.find_copies(documents))
+    store = exact_dedup.chunk_store(documents, weak)
+    assert exact_dedup.ambiguous_digests(store)
+    held = {(bytes(r.digest), r.text): r.uses for r in store.collect()}
+    assert sum(len(text) * uses for (_, text), uses in held.items()) == sum(
+        len(t or "") for t in texts.values())
+    assert exact_dedup.ambiguous_digests(exact_dedup.chunk_store(documents)) == []
+    assert exact_dedup.chunk_store(none).count() == 0
+
+
+def expected_targets(sizes, weights=(3, 1, 2)):
+    """Words per source: shares by weight, sources above twice their size held there, until
+    none is above."""
+    weight = {s: weights[i % len(weights)]
+              for i, s in enumerate(sorted(sizes, key=lambda s: (s is None, s)))}
+    total, full = 1.5 * sum(sizes.values()), {}
+    while True:
+        rest, open_ = total - sum(full.values()), sum(weight[s] for s in sizes if s not in full)
+        targets = {s: full.get(s, rest * weight[s] / (open_ or 1)) for s in sizes}
+        above = {s: 2.0 * sizes[s] for s in sizes if targets[s] > 2 * sizes[s]}
+        if not above:
+            return targets
+        full.update(above)
+
+
+def test_targets_follow_weights_up_to_twice_the_source(spark):
+    for sizes in ({"a": 10, "b": 1000, "c": 20, None: 400}, {"a": 5000, "b": 30, "c": 40},
+                  {"x": 7}, {"a": 100, "b": 100, "c": 100, "d": 1, "é": 0}):
+        frame = spark.createDataFrame(list(sizes.items()), "source string, source_size long")
+        found = {r.source: r.target for r in source_mix.source_targets(frame).collect()}
+        assert found == pytest.approx(expected_targets(sizes))
+
+
+def test_permutations_meet_every_index_once_and_differ_by_seed(spark):
+    for n in (1, 2, 7, 1000):
+        orders = [[r[0] for r in spark.range(n).select(source_mix.permuted(
+            F.col("id"), F.lit(n).cast("long"), F.lit(seed))).collect()] for seed in (1, 2)]
+        assert all(sorted(order) == list(range(n)) for order in orders)
+    steps = [{(b - a) % 1000 for a, b in zip(order, order[1:])} for order in orders]
+    assert orders[0] != orders[1] and all(len(s) > 500 for s in steps)
+
+
+def test_mixture_is_dealt_to_shards_in_unbroken_runs(documents, texts, none, monkeypatch):
+    monkeypatch.setattr(source_mix, "SHARD_SLOTS", 20)
+    rows = source_mix.mix_shards(documents, seed=1).collect()
+    assert len({r.shard for r in rows}) > 3
+    assert all(r.doc.text in texts[r.doc.doc_id] for r in rows)
+    order = [r.doc.doc_id for r in sorted(rows, key=lambda r: (r.shard, r.place))]
+    other = source_mix.mix_shards(documents, seed=2).collect()
+    assert order != [r.doc.doc_id for r in sorted(other, key=lambda r: (r.shard, r.place))]
+    assert source_mix.mix_shards(none).count() == 0
+
+
 def test_mixture_meets_targets(documents, texts, none):
     rows = by_id(source_mix.mixture_shares(documents))
     assert rows == by_id(source_mix.mixture_shares(documents.repartition(3)))
@@ -131,6 +188,17 @@ def test_near_copies_that_only_link_through_others(spark):
     assert {i: r.component_id for i, r in by_id(found).items()} == top
 
 
+def test_pairs_at_the_threshold_are_found(spark):
+    """Made-up pairs that share exactly 80 of the 100 word pairs that either of them has."""
+    rows = []
+    for i in range(400):
+        shared = [f"p{i}w{j}" for j in range(81)]
+        rows += [(2 * i + k, " ".join(shared + [f"p{i}s{k}w{j}" for j in range(10)])) for k in (0, 1)]
+    found = near_dedup.find_near_copies(
+        spark.createDataFrame(rows, "doc_id long, text string"), width=2)
+    assert all(r.component_id == i - i % 2 for i, r in by_id(found).items())
+
+
 def test_suffix_order():
     draw = random.Random(2)
     data = bytes(draw.choices(b"ab\x00\xff", k=2000)) + b"z" * 500 + b"xy" * 200
@@ -302,6 +370,25 @@ def test_chat_round_trip(spark):
     assert rows[None].n_turns == 1
 
 
+def test_chat_parts_become_placeholders_in_their_place(spark):
+    # Made-up turns with attachments, one of them without a size, and repeated rows.
+    user = [("text", "see <|image|>", None, 0), ("image", None, "a.png", 576), ("document", None, "b.pdf", None)]
+    reply = [("text", "one", None, 0), ("audio", None, "c.wav", 90), ("text", "two", None, 0)]
+    turns = [(1, 0, "user", user), (1, 1, "assistant", reply), (2, 0, "user", None),
+             (2, 0, "user", None)]
+    df = spark.createDataFrame(turns, f"conv_id long, turn long, role string, parts {chat_format.PART_TYPE}")
+    rows = {r.conv_id: r for r in chat_format.format_conversations(df).collect()}
+    text = rows[1].formatted
+    assert text == ("<|turn|>user<|text|>see <\\|image|><|image|><|document|><|end|>"
+                    "<|turn|>assistant<|text|>one<|audio|>two<|end|>")
+    assert [text[s.start:s.start + s.length] for s in rows[1].loss_spans] == ["one", "two"]
+    assert [(a.kind, a.ref, a.n_tokens) for a in rows[1].attachments] == [
+        ("image", "a.png", 576), ("document", "b.pdf", None), ("audio", "c.wav", 90)]
+    assert rows[1].expanded_tokens == 666
+    assert rows[2].formatted == "<|turn|>user<|text|><|end|>" * 2
+    assert chat_format.format_conversations(df.where("false")).count() == 0
+
+
 def test_neighbours(spark):
     draw = np.random.default_rng(1)
     vectors = np.round(draw.normal(size=(300, 8)), 2)
