@@ -264,6 +264,23 @@ def test_copies_keep_their_ordinary_words(spark):
     assert all(s.kind_no != 4 for r in found.collect() for s in r.spans)
 
 
+def test_all_names_beside_one_address_are_marked(spark):
+    # Made-up people who share one made-up address: six names in texts of different words, and
+    # near copies of one letter with another address.
+    names = "Zebulon Ottokar Philippa Quirin Ursula Xaver"
+    draw = random.Random(3)
+    common = ["".join(draw.choices("abdeginorst", k=6)) for _ in range(40)]
+    prose = [" ".join(draw.choices(common, k=60)) for _ in range(70)]
+    letter = "Dear gardeners please order tulips and daffodils from c@d.org before "
+    rows = [f"{text} {names} z@q.org" for text in prose[:6]]
+    rows += [letter + season for season in ("winter", "autumn", "easter", "frost")]
+    rows += [f"{text} p{i}@q.org" for i, text in enumerate(prose[6:])]
+    found = private_data.find_private_data(
+        spark.createDataFrame(list(enumerate(rows)), "doc_id int, text string"))
+    marked = {s.value for r in found.collect() for s in r.spans if s.kind_no == 4}
+    assert marked == set(names.lower().split())
+
+
 def test_private_data_report(spark, tmp_path):
     # Made-up numbers: the first card passes the Luhn check, the second doesn't.
     text = "é 4111 1111 1111 1111 or 4111-1111-1111-1112, call +1 (234) 555-0100 at 1.2.3.4"

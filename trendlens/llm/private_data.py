@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendlens.llm.near_dedup import find_near_copies
 from trendlens.llm.storage import saved
 from trendlens.operators.joins import broadcast_if_small
 from trendlens.sources.tables import read_table
@@ -28,7 +29,8 @@ PATTERNS = {
 KINDS = [*PATTERNS, "term"]
 SPAN = "struct<start:int,kind_no:int,end:int,value:string>"
 
-#: Terms that may reveal one value, and rows that are sent to all tasks at most.
+#: Terms that reveal a value before near copies are looked for, and rows that are sent to all
+#: tasks at most.
 MOST_TERMS, BROADCAST_ROWS = 4, 200_000
 
 #: A judged word: letters with no letter or digit beside them.
@@ -111,32 +113,71 @@ def blanked(text: Column, spans: Column) -> Column:
         spans, start, add, lambda acc: F.concat(acc["text"], F.substr(text, acc["at"] + 1))))
 
 
+def revealed(pairs: DataFrame, terms: DataFrame, total: DataFrame, share: float,
+             support: int) -> DataFrame:
+    """Values with the terms that reveal ``share`` or more of them: value, terms.
+
+    ``pairs`` counts the texts of a value (n_value) and those with a term too (both), ``terms``
+    those of every term (n_term), ``total`` all (n). ``support`` texts have to agree, and a term
+    has to stand in half of a value's texts. The chance of finding the value beside the term is
+    taken one standard error too low, so that few texts prove less than many.
+    """
+    information = F.log(F.col("n") / F.col("n_value"))
+    chance = F.col("both") / F.col("n_term") * F.col("both") / (F.col("both") + 1)
+    mutual = F.log(chance * F.col("n") / F.col("n_value"))
+    enough = pairs.where((F.col("both") >= support) & (2 * F.col("both") >= F.col("n_value")))
+    return enough.join(terms, "term").join(F.broadcast(total)).where(
+        (information > 0) & (mutual >= share * information)).groupBy("value").agg(
+        F.collect_set("term").alias("terms"))
+
+
 def revealing_terms(values: DataFrame, words: DataFrame, share: float, support: int) -> DataFrame:
     """Terms that reveal ``share`` or more of some value.
 
-    ``values`` has each document's distinct values beside its terms (value, terms) and
-    ``words`` the distinct terms of every document (terms), each text once. ``support``
-    documents have to agree, and a term has to stand in half of a value's documents. The
-    chance of finding the value beside the term is taken one standard error too low, so that
-    few documents prove less than many. A value that more than MOST_TERMS terms reveal stands
-    in near copies of one text, whose words say nothing about it.
+    ``values`` has each document's distinct values beside its terms (row, value, terms) and
+    ``words`` every document's text without values and its distinct terms (row, rest, terms),
+    each text once. Where more than MOST_TERMS terms reveal a value, it may stand in near copies
+    of one text, whose words say nothing about it: such values are judged again, with near
+    copies as one text.
     """
     known = values.groupBy("value").agg(F.count("*").alias("n_value")).where(
         F.col("n_value") >= support)
     pairs = (values.join(known, "value")
-             .select("value", "n_value", F.explode("terms").alias("term"))
-             .groupBy("value", "n_value", "term").agg(F.count("*").alias("both"))
-             .where((F.col("both") >= support) & (2 * F.col("both") >= F.col("n_value"))))
-    terms = words.select(F.explode("terms").alias("term")).groupBy("term").agg(
-        F.count("*").alias("n_term"))
-    total = words.agg(F.count("*").alias("n"))
-    information = F.log(F.col("n") / F.col("n_value"))
-    chance = F.col("both") / F.col("n_term") * F.col("both") / (F.col("both") + 1)
-    mutual = F.log(chance * F.col("n") / F.col("n_value"))
-    revealing = pairs.join(terms, "term").join(F.broadcast(total)).where(
-        (information > 0) & (mutual >= share * information))
-    return (revealing.groupBy("value").agg(F.collect_set("term").alias("terms"))
-            .where(F.size("terms") <= MOST_TERMS).select(F.explode("terms").alias("term")).distinct())
+             .select("value", "n_value", F.explode_outer("terms").alias("term"))
+             .groupBy("value", "n_value", "term").agg(F.count("*").alias("both")))
+    # A plain explode would search every text twice, first for whether it has any word.
+    terms = saved(words.select(F.explode_outer("terms").alias("term")).where(
+        "term IS NOT NULL").groupBy("term").agg(F.count("*").alias("n_term")), "counts")
+    total = saved(words.agg(F.count("*").alias("n")), "total")
+    found = saved(revealed(pairs, terms, total, share, support), "revealed")
+    many = found.where(F.size("terms") > MOST_TERMS).select("value")
+    if not many.isEmpty():
+        held = saved(values.join(many, "value", "left_semi").select("row", "value"), "held")
+        found = found.join(many, "value", "left_anti").unionByName(
+            revealed(*without_near_copies(held, words, terms, total), share, support))
+    return found.select(F.explode("terms").alias("term")).distinct()
+
+
+def without_near_copies(held: DataFrame, words: DataFrame, terms: DataFrame,
+                        total: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """What :func:`revealed` counts, for the values in ``held`` (row, value), with near copies
+    among their documents as one text that has the terms of all."""
+    texts = saved(words.join(held.select("row").distinct(), "row", "left_semi"), "texts")
+    copies = find_near_copies(texts.select(
+        F.col("row").alias("doc_id"), F.col("rest").alias("text")), width=2)
+    groups = saved(copies.select(
+        F.col("doc_id").alias("row"), F.col("component_id").alias("one")), "groups")
+    each = saved(texts.join(groups, "row").select("one", F.explode("terms").alias("term"))
+                 .groupBy("one", "term").agg(F.count("*").alias("copies")), "each")
+    surplus = each.groupBy("term").agg(F.sum(F.col("copies") - 1).alias("surplus"))
+    fewer = terms.join(surplus, "term", "left").select(
+        "term", (F.col("n_term") - F.coalesce("surplus", F.lit(0))).alias("n_term"))
+    dropped = groups.agg((F.count("*") - F.count_distinct("one")).alias("dropped"))
+    mentions = held.join(groups, "row").select("value", "one").distinct()
+    known = mentions.groupBy("value").agg(F.count("*").alias("n_value"))
+    pairs = mentions.join(known, "value").join(each, "one").groupBy("value", "n_value", "term").agg(
+        F.count("*").alias("both"))
+    return pairs, fewer, total.crossJoin(dropped).select((F.col("n") - F.col("dropped")).alias("n"))
 
 
 def repeated_rows(marked: DataFrame) -> DataFrame:
@@ -163,11 +204,12 @@ def find_private_data(documents: DataFrame, share: float = 0.8, support: int = 2
     words = F.array_distinct(F.regexp_extract_all(rest, F.lit(TERM), F.lit(0)))
     copies = broadcast_if_small(saved(repeated_rows(marked), "copies"), BROADCAST_ROWS)
     once = marked.join(copies, "row", "left_anti").select(
-        "base", F.array_distinct(F.transform(words, F.lower)).alias("terms"))
-    values = once.where(F.size("base") > 0).select("terms", F.explode(F.array_distinct(F.transform(
-        "base", lambda s: F.lower(s["value"])))).alias("value"))
-    flagged = saved(revealing_terms(values, once, share, support), "terms")
-    held = saved(marked.select("row", F.explode(words).alias("word"))
+        "row", "base", rest.alias("rest"),
+        F.array_distinct(F.transform(words, F.lower)).alias("terms"))
+    values = once.where(F.size("base") > 0).select("row", "terms", F.explode(F.array_distinct(
+        F.transform("base", lambda s: F.lower(s["value"])))).alias("value"))
+    flagged = saved(revealing_terms(values, once.drop("base"), share, support), "terms")
+    held = saved(marked.select("row", F.explode_outer(words).alias("word"))
                  .withColumn("term", F.lower("word"))
                  .join(broadcast_if_small(flagged, BROADCAST_ROWS), "term")
                  .groupBy("row").agg(F.array_join(F.collect_list("word"), "|").alias("held")), "held")
