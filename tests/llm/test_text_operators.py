@@ -9,8 +9,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from trendlens.llm import (chat_format, exact_dedup, license_scan, near_dedup, nearest, packing,
-                           private_data, repeated_text, source_mix, suffixes, toxicity)
+from trendlens.llm import (chat_format, exact_dedup, license_scan, near_dedup, near_sets, nearest,
+                           packing, private_data, repeated_text, source_mix, suffixes, toxicity)
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -199,6 +199,28 @@ def test_pairs_at_the_threshold_are_found(spark):
     assert all(r.component_id == i - i % 2 for i, r in by_id(found).items())
 
 
+def test_near_copies_by_column_functions(spark):
+    """Made-up variants of one text, copies, single words and texts without any: the same groups
+    as found from the texts."""
+    draw = random.Random(4)
+    words = [f"W{i}" for i in range(40)]
+    original = draw.choices(words, k=120)
+    variants = []
+    for _ in range(120):
+        text = list(draw.choice([original, *variants]))
+        for _ in range(draw.randint(1, 14)):
+            text[draw.randrange(len(text))] = draw.choice(words)
+        variants.append(text)
+    texts = [" ".join(v) for v in variants] + ["one", " ONE\n", "two", "", " \t", "Two three", "two  three"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = by_id(near_sets.find_near_sets(
+        rows.select("doc_id", near_sets.word_pairs(F.col("text")).alias("shingles"))))
+    sets, top = similar_components(dict(enumerate(texts)))
+    assert 10 < len(set(top.values())) < 120
+    assert {i: (r.n_shingles, r.component_id, r.kept) for i, r in found.items()} == {
+        i: (len(sets[i]), top[i], top[i] == i) for i in top}
+
+
 def test_suffix_order():
     draw = random.Random(2)
     data = bytes(draw.choices(b"ab\x00\xff", k=2000)) + b"z" * 500 + b"xy" * 200
@@ -281,6 +303,21 @@ def test_all_names_beside_one_address_are_marked(spark):
     assert marked == set(names.lower().split())
 
 
+def test_personal_data_is_found_by_column_functions_only(spark, monkeypatch):
+    # Made-up letters with a made-up address: their near copies are looked for, without Python.
+    letter = "Dear gardeners please order tulips and daffodils from c@d.org before "
+    rows = [letter + season for season in ("winter", "autumn", "easter", "frost")]
+    rows += [f"so somebody wrote to p{i}@q.org about number {i}" for i in range(60)]
+    texts = spark.createDataFrame(list(enumerate(rows)), "doc_id int, text string")
+
+    def refuse(*_):
+        raise AssertionError("Python in a task")
+
+    for name in ("mapInPandas", "mapInArrow"):
+        monkeypatch.setattr(type(texts), name, refuse)
+    assert all(s.kind_no == 0 for r in private_data.find_private_data(texts).collect() for s in r.spans)
+
+
 def test_private_data_report(spark, tmp_path):
     # Made-up numbers: the first card passes the Luhn check, the second doesn't.
     text = "é 4111 1111 1111 1111 or 4111-1111-1111-1112, call +1 (234) 555-0100 at 1.2.3.4"

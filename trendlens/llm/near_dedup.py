@@ -8,7 +8,8 @@ meet in a table are candidates; only their full sets decide.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -107,10 +108,11 @@ def several(members: DataFrame, column: str) -> DataFrame:
     return members.join(mixed_keys, "key")
 
 
-def with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Pairs a, b with both texts."""
+def with_both(pairs: DataFrame, contents: DataFrame) -> DataFrame:
+    """Pairs a, b with what ``contents`` (doc_id and one column) has of both, as text_a and
+    text_b where that column is the text."""
     for side in "ab":
-        pairs = pairs.join(texts.toDF(side, f"text_{side}"), side)
+        pairs = pairs.join(contents.toDF(side, f"{contents.columns[1]}_{side}"), side)
     return pairs
 
 
@@ -123,7 +125,7 @@ def paired_sets(batches: Iterator[pd.DataFrame], width: int) -> Iterator[tuple]:
             yield part, dict(zip(unique, shingle_sets(as_bytes(unique.values()), width)))
 
 
-def similar(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+def similar(pairs: DataFrame, texts: DataFrame, percent: int, width: int) -> DataFrame:
     """Pairs a, b whose shingle sets share ``percent`` of their union or more."""
 
     def confirm(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -132,7 +134,7 @@ def similar(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Dat
                             for a, b in zip(part["a"], part["b"])], ["a", "b"]]
 
     kind = texts.schema["doc_id"].dataType.simpleString()
-    return saved(with_texts(pairs, texts).mapInPandas(confirm, f"a {kind}, b {kind}"), "similar")
+    return saved(with_both(pairs, texts).mapInPandas(confirm, f"a {kind}, b {kind}"), "similar")
 
 
 def alike(one: np.ndarray, two: np.ndarray, percent: int) -> bool:
@@ -147,7 +149,7 @@ def like_sizes(percent: int) -> Column:
     return 100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")
 
 
-def deviations(around: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+def deviations(around: DataFrame, texts: DataFrame, percent: int, width: int) -> DataFrame:
     """How the set of each text b differs from that of its hub a.
 
     Adds linked (whether the two are similar), n (shingles that only one of them has), those
@@ -177,7 +179,7 @@ def deviations(around: DataFrame, texts: DataFrame, width: int, percent: int) ->
             yield out
 
     kind = texts.schema["doc_id"].dataType.simpleString()
-    return saved(with_texts(around, texts).mapInPandas(
+    return saved(with_both(around, texts).mapInPandas(
         compare, f"a {kind}, b {kind}, component {kind}, size long, linked boolean, n long, "
                  "apart array<long>, seek long, show long"), "deviations")
 
@@ -214,24 +216,28 @@ def deviating_alike(apart: DataFrame, percent: int) -> DataFrame:
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def link_groups(documents: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
+def link_groups(contents: DataFrame, members: DataFrame, percent: int,
+                confirm: Callable[..., DataFrame], compare: Callable[..., DataFrame]) -> DataFrame:
     """Components of similar documents among the members of all table entries.
 
+    ``contents`` has doc_id and what ``confirm`` and ``compare`` judge documents by: the first
+    does what :func:`similar` does, the second what :func:`deviations` does.
+
     Every entry compares its members with one leader, the text that meets most others.
     Where members other than the leader are still in different components, all of them are
     compared with one hub, the leading text of one of their components. Two texts of
     which one is not similar to the hub can only be similar if they deviate from the hub in
     a same way, so only such pairs are compared: no entry forms all pairs of its members.
     """
-    texts = saved(documents.select("doc_id", "text").join(
-        members.select("doc_id").distinct(), "doc_id", "left_semi"), "texts")
+    contents = saved(contents.join(
+        members.select("doc_id").distinct(), "doc_id", "left_semi"), "contents")
     ranks = members.groupBy("doc_id").agg(F.sum("met").alias("rank"))
     ranked = saved(members.drop("met").join(ranks, "doc_id"), "ranked")
     leaders = ranked.groupBy("key").agg(F.max(F.struct("rank", "doc_id", "n_shingles")).alias("top"))
     led = saved(ranked.join(leaders, "key").where("doc_id <> top.doc_id").select(
         "key", "doc_id", "rank", F.col("top.doc_id").alias("a"), F.col("doc_id").alias("b"),
         F.col("top.n_shingles").alias("size_a"), F.col("n_shingles").alias("size_b")), "led")
-    links = similar(led.where(like_sizes(percent)).select("a", "b").distinct(), texts, width, percent)
+    links = confirm(led.where(like_sizes(percent)).select("a", "b").distinct(), contents, percent)
     groups = saved(connected(links), "groups")
 
     placed = led.select("key", "doc_id", "rank").join(
@@ -246,22 +252,16 @@ def link_groups(documents: DataFrame, members: DataFrame, width: int, percent: i
     around = around.withColumn("share", F.pmod(F.hash("doc_id"), F.lit(SHARES))).join(
         hubs.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1)))),
         ["home", "share"]).where("a <> doc_id").select("a", F.col("doc_id").alias("b"), "component")
-    apart = deviations(around, texts, width, percent)
-    found = similar(deviating_alike(apart, percent), texts, width, percent)
+    apart = compare(around, contents, percent)
+    found = confirm(deviating_alike(apart, percent), contents, percent)
     return saved(connected(links.unionByName(found).unionByName(
         apart.where("linked").select("a", "b"))), "groups")
 
 
-def find_near_copies(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """One row per document with its group of near-duplicates.
-
-    Returns doc_id, n_shingles (distinct), component_id (the smallest doc_id it is linked
-    with, directly or through others) and kept (whether that is its own). Texts link when
-    their sets of ``width``-word shingles share ``percent`` of their union. Null and empty
-    texts and rows without doc_id link with nothing. Rows that repeat a doc_id are one
-    document.
-    """
-    sketches = saved(sketch(documents, width), "sketches")
+def group_alike(sketches: DataFrame, contents: DataFrame, percent: int,
+                confirm: Callable[..., DataFrame], compare: Callable[..., DataFrame]) -> DataFrame:
+    """Groups of near-duplicates among sketched documents, as :func:`find_near_copies` returns
+    them. The other parameters are those of :func:`link_groups`."""
     known = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
     same = ["n_shingles", "sum1", "sum2"]
     copies = saved(known.groupBy(same).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias(
@@ -269,13 +269,26 @@ def find_near_copies(documents: DataFrame, width: int = 5, percent: int = 80) ->
     listed = saved(sketches.join(copies, same, "left").select(
         "doc_id", "n_shingles", "bands", F.coalesce("first", "doc_id").alias("first")), "listed")
     members = table_members(listed.where("doc_id = first AND n_shingles > 0"))
-    groups = link_groups(documents, members, width, percent)
+    groups = link_groups(contents, members, percent, confirm, compare)
     component = F.coalesce("component", "first")
     return listed.join(groups.withColumnRenamed("id", "first"), "first", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"),
         F.col("doc_id").eqNullSafe(component).alias("kept"))
 
 
+def find_near_copies(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """One row per document with its group of near-duplicates.
+
+    Returns doc_id, n_shingles (distinct), component_id (the smallest doc_id it is linked
+    with, directly or through others) and kept (whether that is its own). Texts link when
+    their sets of ``width``-word shingles share ``percent`` of their union. Null and empty
+    texts and rows without doc_id link with nothing. Rows that repeat a doc_id are one
+    document.
+    """
+    return group_alike(saved(sketch(documents, width), "sketches"), documents.select("doc_id", "text"),
+                       percent, partial(similar, width=width), partial(deviations, width=width))
+
+
 def drop_near_copies(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """The documents with one of each group of near-duplicates, all columns unchanged."""
     dropped = find_near_copies(documents, width, percent).where(~F.col("kept"))

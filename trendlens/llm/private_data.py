@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlens.llm.near_dedup import find_near_copies
+from trendlens.llm.near_sets import find_near_sets, word_pairs
 from trendlens.llm.storage import saved
 from trendlens.operators.joins import broadcast_if_small
 from trendlens.sources.tables import read_table
@@ -163,8 +163,8 @@ def without_near_copies(held: DataFrame, words: DataFrame, terms: DataFrame,
     """What :func:`revealed` counts, for the values in ``held`` (row, value), with near copies
     among their documents as one text that has the terms of all."""
     texts = saved(words.join(held.select("row").distinct(), "row", "left_semi"), "texts")
-    copies = find_near_copies(texts.select(
-        F.col("row").alias("doc_id"), F.col("rest").alias("text")), width=2)
+    copies = find_near_sets(saved(texts.select(
+        F.col("row").alias("doc_id"), word_pairs(F.col("rest")).alias("shingles")), "sets"))
     groups = saved(copies.select(
         F.col("doc_id").alias("row"), F.col("component_id").alias("one")), "groups")
     each = saved(texts.join(groups, "row").select("one", F.explode("terms").alias("term"))
