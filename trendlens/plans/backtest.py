@@ -6,7 +6,6 @@ import os
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timezone
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,7 +58,7 @@ def month_errors(known: Feed, observed: DataFrame, folder: str,
     looked_up = scoring.lookup_features(asked, channels, categories, config)
     features = scoring.feature_array(looked_up, run.feature_names, vocabulary, config)
     error = F.col("prediction") - F.col("label")
-    scored = model.transform(looked_up.withColumn("features", array_to_vector(features))).agg(
+    scored = model.transform(looked_up.withColumn("features", features)).agg(
         F.count(F.lit(1)).alias("n_test"), F.count(F.when(~F.col("channel_found"), 1)).alias("new"),
         F.sqrt(F.avg(error * error)).alias("rmse")).first()
     means = baselines.baseline_errors(training.baseline_rows(), observed.withColumn(
