@@ -3,7 +3,7 @@ training sets, published feature tables, mean baselines, tuned boosted-tree mode
 predictions, in batch or as a stream.
 
 Every job is a plain ``DataFrame -> DataFrame`` function built from Spark SQL functions,
-windows, joins and MLlib, so Catalyst plans it and the work spreads over the cluster.
+windows, joins and RDDs, so Catalyst plans it and the work spreads over the cluster.
 """
 
 from trendlens.config import FeatureConfig
